@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvox.plans import ratings as R
+from reelvox.plans import reviews as V
 from reelvox.sources.tables import Tables
 from reelvox.operators.dimensions import current_catalogue, current_profiles
 
@@ -118,3 +119,103 @@ def genre_rating_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_by_demographic_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return R.rating_by_demographic_segment(t.ratings, t.users)
+
+
+# --- review text analytics ----------------------------------------------------------
+
+
+def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return V.review_tokens(t.hotel_reviews, t.stopwords)
+
+
+def nonempty_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.nonempty_reviews(_t(spark, tables_dir).hotel_reviews)
+
+
+def nonblank_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.nonblank_reviews(_t(spark, tables_dir).hotel_reviews)
+
+
+def clean_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.clean_review_text(_t(spark, tables_dir).hotel_reviews)
+
+
+def raw_review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.raw_review_tokens(_t(spark, tables_dir).hotel_reviews)
+
+
+def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tokens(spark, tables_dir)
+
+
+def frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.frequent_words(_tokens(spark, tables_dir))
+
+
+def reviews_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.reviews_per_category(_tokens(spark, tables_dir))
+
+
+def reviews_per_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.reviews_per_aspect(_tokens(spark, tables_dir))
+
+
+def top_positive_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.top_positive_aspect(_t(spark, tables_dir).hotel_reviews)
+
+
+def top_negative_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.top_negative_aspect(_t(spark, tables_dir).hotel_reviews)
+
+
+def top_positive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.top_positive_words(_tokens(spark, tables_dir))
+
+
+def top_negative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.top_negative_words(_tokens(spark, tables_dir))
+
+
+def top_related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.top_related_words(_tokens(spark, tables_dir))
+
+
+def sentiment_share_by_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.sentiment_share_by_aspect(_t(spark, tables_dir).hotel_reviews)
+
+
+def category_aspect_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.category_aspect_matrix(_t(spark, tables_dir).hotel_reviews)
+
+
+def review_label_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.review_label_quarantine(_t(spark, tables_dir).hotel_reviews)
+
+
+def review_length_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.review_length_by_category(_t(spark, tables_dir).hotel_reviews)
+
+
+def vocabulary_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vocabulary_per_category(_tokens(spark, tables_dir))
+
+
+def tfidf_top_words_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.tfidf_top_words_per_category(_tokens(spark, tables_dir))
+
+
+def word_polarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.word_polarity_scores(_tokens(spark, tables_dir))
+
+
+def duplicate_opinion_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.duplicate_opinion_rows(_t(spark, tables_dir).hotel_reviews)
+
+
+def approx_distinct_reviews_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.approx_distinct_reviews_per_category(_tokens(spark, tables_dir))
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.approx_frequent_words(_tokens(spark, tables_dir))
