@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvox.plans import ratings as R
+from reelvox.plans import rating_quality as Q
 from reelvox.plans import reviews as V
 from reelvox.sources.tables import Tables
 from reelvox.operators.dimensions import current_catalogue, current_profiles
@@ -219,3 +220,38 @@ def approx_distinct_reviews_per_category(spark: SparkSession, tables_dir: str) -
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.approx_frequent_words(_tokens(spark, tables_dir))
+
+
+# --- rating-line quality ------------------------------------------------------------
+
+def rating_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.rating_quarantine(_t(spark, tables_dir).ratings)
+
+
+def rating_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.rating_file_audit(_t(spark, tables_dir).ratings)
+
+
+def duplicate_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_rating_lines(_t(spark, tables_dir).ratings)
+
+
+def late_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_rating_lines(_t(spark, tables_dir).ratings)
+
+
+def current_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.current_user_ratings(_t(spark, tables_dir).ratings)
+
+
+def unknown_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return Q.unknown_reference_audit(t.ratings, t.movies, t.users)
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.approx_distinct_raters_per_movie(_t(spark, tables_dir).ratings)
+
+
+def approx_rating_quantiles_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.approx_rating_quantiles_per_movie(_t(spark, tables_dir).ratings)
