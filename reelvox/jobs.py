@@ -10,11 +10,16 @@ folder (see :mod:`reelvox.session`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvox.plans import ratings as R
 from reelvox.plans import rating_quality as Q
+from reelvox.plans import reports as P
 from reelvox.plans import reviews as V
+from reelvox.session import job_dir, source_key
+from reelvox.sources import delimited as D
 from reelvox.sources.tables import Tables
 from reelvox.operators.dimensions import current_catalogue, current_profiles
 
@@ -255,3 +260,102 @@ def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_rating_quantiles_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.approx_rating_quantiles_per_movie(_t(spark, tables_dir).ratings)
+
+
+# --- file-producing jobs ------------------------------------------------------------------
+
+def _out(spark: SparkSession, tables_dir: str, job: str) -> str:
+    return job_dir(spark, "jobs", source_key(tables_dir), job)
+
+
+def movie_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.write_and_reload_report(spark, P.movie_rating_lines(t.ratings, t.movies),
+                                     _out(spark, tables_dir, "movie_rating_report"))
+
+
+def genre_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.write_and_reload_report(spark, P.genre_rating_lines(t.ratings, t.movies),
+                                     _out(spark, tables_dir, "genre_rating_report"))
+
+
+def gender_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.write_and_reload_report(spark, P.gender_rating_lines(t.ratings, t.movies, t.users),
+                                     _out(spark, tables_dir, "gender_rating_report"))
+
+
+def age_group_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.write_and_reload_report(spark, P.age_group_rating_lines(t.ratings, t.movies, t.users),
+                                     _out(spark, tables_dir, "age_group_rating_report"))
+
+
+def _token_store(spark: SparkSession, tables_dir: str) -> str:
+    return os.path.join(_out(spark, tables_dir, "prepare_review_tokens"), "tokens")
+
+
+def prepare_review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return P.prepare_review_tokens(spark, t.hotel_reviews, t.stopwords, _token_store(spark, tables_dir))
+
+
+def review_count_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_review_tokens(spark, tables_dir)
+    return P.review_count_reports(spark, _token_store(spark, tables_dir),
+                                  _out(spark, tables_dir, "review_count_reports"))
+
+
+def aspect_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.aspect_sentiment_report(spark, _t(spark, tables_dir).hotel_reviews,
+                                     _out(spark, tables_dir, "aspect_sentiment_report"))
+
+
+def category_word_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_review_tokens(spark, tables_dir)
+    return P.category_word_report(spark, _token_store(spark, tables_dir),
+                                  _out(spark, tables_dir, "category_word_report"))
+
+
+def ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.ingest_rating_files(spark, _t(spark, tables_dir).ratings,
+                                 _out(spark, tables_dir, "ingest_rating_files"))
+
+
+# --- text-file round trips ---------------------------------------------------------------------
+
+def movie_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(_out(spark, tables_dir, "round_trip"), "movies")
+    D.write_movie_lines(_t(spark, tables_dir).movies, path)
+    return D.read_movie_lines(spark, path)
+
+
+def rating_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(_out(spark, tables_dir, "round_trip"), "ratings")
+    D.write_rating_files(_t(spark, tables_dir).ratings, path)
+    return D.read_rating_files(spark, path)
+
+
+def user_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(_out(spark, tables_dir, "round_trip"), "users")
+    D.write_user_lines(_t(spark, tables_dir).users, path)
+    return D.read_user_lines(spark, path)
+
+
+def review_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(_out(spark, tables_dir, "round_trip"), "reviews")
+    D.write_review_lines(_t(spark, tables_dir).hotel_reviews, path)
+    return D.read_review_lines(spark, path)
+
+
+def stopword_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(_out(spark, tables_dir, "round_trip"), "stopwords")
+    D.write_stopword_lines(_t(spark, tables_dir).stopwords, path)
+    return D.read_stopword_lines(spark, path)
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(_out(spark, tables_dir, "round_trip"), "tokens")
+    D.write_tokens(_tokens(spark, tables_dir), path)
+    return D.read_tokens(spark, path)

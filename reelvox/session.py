@@ -82,3 +82,12 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below the shared folder (for one run's scratch output)."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def source_key(tables_dir: str) -> str:
+    """A short, stable folder name for one input folder, so outputs of different inputs never mix."""
+    import hashlib
+
+    name = os.path.basename(os.path.normpath(tables_dir)) or "root"
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:10]
+    return f"{name}-{digest}"
