@@ -58,9 +58,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with the table's fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+# Tables whose rows carry costly per-row work (regex cleaning and tokenising of
+# free text), worth rebalancing when their scan is narrower than the session.
+CPU_HEAVY = frozenset({"hotel_reviews"})
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` with the table's fixed schema.
+
+    Parquet splits a scan by row group. A small table stored as one row group
+    would otherwise be parsed, cleaned and tokenised by a single task; with
+    ``spread`` (the default for free-text tables) such a narrow scan is
+    rebalanced over the session's cores. A
+    scan that already has that many partitions (any large table) is left as is,
+    so no exchange is added where the input is big enough to be split.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if spread is None:
+        spread = name in CPU_HEAVY
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class Tables:
