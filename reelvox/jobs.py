@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvox.plans import ratings as R
+from reelvox.plans import models as M
 from reelvox.plans import rating_quality as Q
 from reelvox.plans import reports as P
 from reelvox.plans import reviews as V
@@ -359,3 +360,9 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(_out(spark, tables_dir, "round_trip"), "tokens")
     D.write_tokens(_tokens(spark, tables_dir), path)
     return D.read_tokens(spark, path)
+
+
+# --- models ---------------------------------------------------------------------------------
+
+def rating_bias_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.rating_bias_model(_t(spark, tables_dir).ratings)
