@@ -19,6 +19,7 @@ from reelvox.plans import models as M
 from reelvox.plans import rating_quality as Q
 from reelvox.plans import reports as P
 from reelvox.plans import reviews as V
+from reelvox.plans import similarity as S
 from reelvox.session import job_dir, source_key
 from reelvox.sources import delimited as D
 from reelvox.sources.tables import Tables
@@ -366,3 +367,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_bias_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.rating_bias_model(_t(spark, tables_dir).ratings)
+
+
+def movie_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.movie_similarity(_t(spark, tables_dir).ratings)

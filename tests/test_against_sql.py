@@ -3,11 +3,11 @@
 import pytest
 
 from reelvox import jobs
-from reelvox.plans import rating_quality_sql, ratings_sql, reports_sql, reviews_sql
+from reelvox.plans import models_sql, rating_quality_sql, ratings_sql, reports_sql, reviews_sql
 from tests.conftest import data_dir
 from tests.oracle import diff_rows, duck_rows
 
-SQL_MODULES = (ratings_sql, reviews_sql, rating_quality_sql, reports_sql)
+SQL_MODULES = (ratings_sql, reviews_sql, rating_quality_sql, reports_sql, models_sql)
 
 
 def _pairs():
