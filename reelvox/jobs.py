@@ -20,6 +20,7 @@ from reelvox.plans import rating_quality as Q
 from reelvox.plans import reports as P
 from reelvox.plans import reviews as V
 from reelvox.plans import similarity as S
+from reelvox.plans import text_models as X
 from reelvox.session import job_dir, source_key
 from reelvox.sources import delimited as D
 from reelvox.sources.tables import Tables
@@ -371,3 +372,32 @@ def rating_bias_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.movie_similarity(_t(spark, tables_dir).ratings)
+
+
+def als_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.als_rating_model(_t(spark, tables_dir).ratings,
+                              os.path.join(_out(spark, tables_dir, "als_rating_model"), "model"))
+
+
+def als_top_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return M.als_top_recommendations(
+        t.ratings, t.movies,
+        model_path=os.path.join(_out(spark, tables_dir, "als_top_recommendations"), "model"))
+
+
+def user_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return M.user_taste_clusters(t.ratings, t.movies, t.users)
+
+
+def sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.sentiment_classifier(_t(spark, tables_dir).hotel_reviews,
+                                  os.path.join(_out(spark, tables_dir, "sentiment_classifier"), "model"))
+
+
+def review_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return X.review_topic_model(t.hotel_reviews, t.stopwords,
+                                model_path=os.path.join(_out(spark, tables_dir, "review_topic_model"),
+                                                        "model"))
