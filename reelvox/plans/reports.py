@@ -100,7 +100,7 @@ def review_count_reports(spark: SparkSession, tokens_path: str, out_dir: str,
     for name, counts in reports.items():
         path = os.path.join(out_dir, f"{name}_count")
         D.write_key_counts(counts.orderBy(F.col("count").desc(), F.col("key").asc_nulls_first()), path)
-        stored = (spark.read.schema("key STRING, count BIGINT").options(**D.EXACT_CSV).csv(path)
+        stored = (D.read_exact_csv(spark, path, "key STRING, count BIGINT")
                   .select(F.lit(name).alias("report"), "key", "count"))
         result = stored if result is None else result.unionByName(stored)
     return result
@@ -112,7 +112,7 @@ def aspect_sentiment_report(spark: SparkSession, reviews: DataFrame, out_dir: st
     for sentiment in V.POLAR_SENTIMENTS:
         path = os.path.join(out_dir, f"top_{sentiment}")
         D.write_key_counts(V.top_aspect(reviews, sentiment), path)
-        stored = (spark.read.schema("aspect STRING, n_opinions BIGINT").options(**D.EXACT_CSV).csv(path)
+        stored = (D.read_exact_csv(spark, path, "aspect STRING, n_opinions BIGINT")
                   .select(F.lit(sentiment).alias("sentiment"), "aspect", "n_opinions"))
         result = stored if result is None else result.unionByName(stored)
     return result
@@ -127,8 +127,7 @@ def category_word_report(spark: SparkSession, tokens_path: str, out_dir: str, k:
         path = os.path.join(out_dir, f"top_{name}_words")
         top = V.top_words_per_category(tokens, sentiment, k)
         D.write_key_counts(top.select("category", "word", "score", "word_rank"), path)
-        stored = (spark.read.schema("category STRING, word STRING, score BIGINT, word_rank INT")
-                  .options(**D.EXACT_CSV).csv(path)
+        stored = (D.read_exact_csv(spark, path, "category STRING, word STRING, score BIGINT, word_rank INT")
                   .select(F.lit(name).alias("list"), "category", "word", "score", "word_rank"))
         result = stored if result is None else result.unionByName(stored)
     return result

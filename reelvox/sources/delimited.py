@@ -44,8 +44,11 @@ TOKEN_SCHEMA = T.StructType([
 ])
 
 # Options that make the CSV writer and reader keep values exactly: no trimming,
-# '""' for empty text, an unquoted empty field for null, quotes doubled inside
-# quoted values.
+# an unquoted empty field for null, '""' for empty text, quotes doubled inside
+# quoted values. The reader turns every field equal to nullValue into null, so
+# it maps a quoted empty field to a NUL sentinel instead, which
+# ``_restore_empty`` turns back into empty text (only a value that is exactly
+# one NUL character would not survive).
 EXACT_CSV = {
     "sep": ",",
     "header": "false",
@@ -54,8 +57,21 @@ EXACT_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
+_EMPTY_SENTINEL = "\u0000"
+EXACT_CSV_READ = {**EXACT_CSV, "emptyValue": _EMPTY_SENTINEL}
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_SENTINEL, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields])
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Headerless CSV written with ``EXACT_CSV``, read back with nulls and empty text apart."""
+    return _restore_empty(spark.read.schema(schema).options(**EXACT_CSV_READ).csv(path))
 
 
 def _joined(df: DataFrame, columns: list[str], sep: str) -> DataFrame:
@@ -163,8 +179,7 @@ def write_tokens(tokens: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_tokens(spark: SparkSession, path: str, typed: bool = False) -> DataFrame:
     """The stored token table; ``typed`` reads review_id as a 64-bit integer."""
-    schema = TOKEN_SCHEMA if typed else TOKEN_TEXT_SCHEMA
-    return spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+    return read_exact_csv(spark, path, TOKEN_SCHEMA if typed else TOKEN_TEXT_SCHEMA)
 
 
 # --- reports -------------------------------------------------------------------------------
