@@ -125,6 +125,9 @@ def test_sentiment_classifier_meets_held_out_accuracy(spark):
 def test_topic_mixtures_are_distributions(spark):
     t = Tables(spark, data_dir("sf0.001"))
     out = X.review_topic_model(t.hotel_reviews, t.stopwords, k=4, max_iter=5).toPandas()
+    assert (out.topic_mixture.isna() == (out.n_words == 0)).all()
+    out = out[out.topic_mixture.notna()]
+    assert len(out) > 0
     sums = out.topic_mixture.apply(sum)
     assert np.allclose(sums, 1.0, atol=1e-6)
     assert out.topic_mixture.apply(len).eq(4).all()
