@@ -401,3 +401,18 @@ def review_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.review_topic_model(t.hotel_reviews, t.stopwords,
                                 model_path=os.path.join(_out(spark, tables_dir, "review_topic_model"),
                                                         "model"))
+
+
+# --- further analyses ------------------------------------------------------------------
+
+def rating_trend_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.rating_trend_per_movie(_t(spark, tables_dir).ratings)
+
+
+def genre_share_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return R.genre_share_by_age_group(t.ratings, t.movies, t.users)
+
+
+def aspect_sentiment_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.aspect_sentiment_by_category(_t(spark, tables_dir).hotel_reviews)

@@ -244,3 +244,25 @@ def rating_by_demographic_segment(ratings: DataFrame, users: DataFrame) -> DataF
         _rater_profiles(users).select("user_id", "gender", "age_group"), "user_id", "inner")
     return (rated.groupBy("movie_id", "gender", "age_group")
             .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
+
+
+def rating_trend_per_movie(ratings: DataFrame) -> DataFrame:
+    """Mean and count of valid ratings per movie and UTC calendar quarter ('YYYY-Qn')."""
+    dated = (valid_ratings(ratings).filter(F.col("ts").isNotNull())
+             .withColumn("quarter", F.date_format(F.timestamp_seconds("ts"), "yyyy-'Q'q")))
+    return (dated.groupBy("movie_id", "quarter")
+            .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
+
+
+def genre_share_by_age_group(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """Per age group, each genre's share of the group's genre-tagged valid ratings.
+
+    Counts follow genre_age_group_ratings (a rating counts once per tag of its
+    catalogued movie, known users with an age only); share divides by the
+    group's total over all genres.
+    """
+    counts = genre_age_group_ratings(ratings, movies, users).select("genre", "age_group", "n_ratings")
+    totals = counts.groupBy("age_group").agg(F.sum("n_ratings").alias("_total"))
+    return (counts.join(totals, "age_group")
+            .select("age_group", "genre", "n_ratings",
+                    (F.col("n_ratings") / F.col("_total")).alias("share")))

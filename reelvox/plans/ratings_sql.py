@@ -202,3 +202,18 @@ SELECT movie_id, gender, age_group, avg(rating) AS avg_rating, count(*) AS n_rat
 FROM valid JOIN profiles USING (user_id)
 GROUP BY movie_id, gender, age_group
 """
+
+RATING_TREND_PER_MOVIE_SQL = _with(VALID_RATINGS_CTE) + """
+SELECT movie_id,
+       strftime(make_timestamp(ts * 1000000), '%Y') || '-Q'
+         || CAST(quarter(make_timestamp(ts * 1000000)) AS VARCHAR) AS quarter,
+       avg(rating) AS avg_rating, count(*) AS n_ratings
+FROM valid WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+GENRE_SHARE_BY_AGE_GROUP_SQL = f"""
+WITH c AS ({GENRE_AGE_GROUP_RATINGS_SQL})
+SELECT age_group, genre, n_ratings,
+       n_ratings / sum(n_ratings) OVER (PARTITION BY age_group) AS share
+FROM c
+"""

@@ -257,3 +257,18 @@ def approx_frequent_words(tokens: DataFrame, more_than: int = 500) -> DataFrame:
     """
     return (word_frequencies(tokens).filter(F.col("frequency") > more_than)
             .select("word", F.col("frequency").cast("double").alias("frequency_approx")))
+
+
+def aspect_sentiment_by_category(reviews: DataFrame) -> DataFrame:
+    """Per stored category and lower-cased aspect: opinions per lower-cased sentiment.
+
+    Over opinions with visible text and an aspect; a null category is its own
+    group. n_other counts every sentiment other than the three known ones.
+    """
+    s = F.lower("sentiment")
+    rows = nonblank_reviews(reviews).filter(F.col("aspect").isNotNull())
+    return rows.groupBy("category", F.lower("aspect").alias("aspect")).agg(
+        F.count(F.when(s == "positive", 1)).alias("n_positive"),
+        F.count(F.when(s == "negative", 1)).alias("n_negative"),
+        F.count(F.when(s == "neutral", 1)).alias("n_neutral"),
+        F.count(F.when(s.isNull() | ~s.isin(*KNOWN_SENTIMENTS), 1)).alias("n_other"))

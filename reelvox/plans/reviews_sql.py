@@ -171,3 +171,16 @@ DUPLICATE_OPINION_ROWS_SQL = """
 SELECT review_id, review, category, aspect, sentiment, count(*) AS n_copies
 FROM hotel_reviews GROUP BY ALL HAVING count(*) > 1
 """
+
+ASPECT_SENTIMENT_BY_CATEGORY_SQL = f"""
+WITH s AS (
+  SELECT category, lower(aspect) AS aspect, lower(sentiment) AS sentiment FROM hotel_reviews
+  WHERE {_VISIBLE} AND aspect IS NOT NULL)
+SELECT category, aspect,
+       count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS n_neutral,
+       count(*) FILTER (WHERE sentiment IS NULL
+                          OR sentiment NOT IN ('positive', 'negative', 'neutral')) AS n_other
+FROM s GROUP BY category, aspect
+"""
