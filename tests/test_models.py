@@ -55,7 +55,7 @@ def test_similarity_does_not_depend_on_blocking(spark):
     ratings = Tables(spark, data_dir("odd")).ratings
     current = current_user_ratings(ratings).select("user_id", "movie_id", "rating")
     one_block = S.co_rating_stats(current)
-    many_blocks = S.co_rating_stats(current, block_movies=37, chunk_users=150)
+    many_blocks = S.co_rating_stats(current, block_movies=37, pairs_per_chunk=20_000)
     assert one_block.exceptAll(many_blocks).count() == 0
     assert many_blocks.exceptAll(one_block).count() == 0
 
