@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of a raw field: every code point up to and
 # including U+0020 (space), the same set as Java's String.trim.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CHARS = "".join(chr(code) for code in range(0x21))
 
 # A usable rating, after stripping: an optional sign, then digits with an
 # optional fraction, or a fraction alone (4, 4.0, 4.50, .5).
@@ -28,7 +28,7 @@ def _col(c) -> Column:
 
 def strip_edges(c) -> Column:
     """Remove code points up to U+0020 from both ends (null stays null)."""
-    return F.regexp_replace(_col(c), _EDGE_CONTROL, "")
+    return F.btrim(_col(c), F.lit(EDGE_CHARS))
 
 
 def has_visible_char(c) -> Column:
