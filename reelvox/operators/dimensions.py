@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelvox.functions.values import strip_edges
+
 
 def greatest_row_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row greatest by ``order`` (nulls lowest)."""
@@ -29,3 +31,30 @@ def current_catalogue(movies: DataFrame) -> DataFrame:
 def current_profiles(users: DataFrame) -> DataFrame:
     """One profile per user id; the greatest (gender, age, occupation, zip) wins."""
     return greatest_row_per_key(users, "user_id", ["gender", "age", "occupation", "zip"])
+
+
+def attach_titles(per_movie: DataFrame, catalogue: DataFrame, default: str = "Unknown") -> DataFrame:
+    """Add each movie's stripped catalogue title; uncatalogued or untitled ids get ``default``.
+
+    ``per_movie`` holds one row per movie (statistics, not raw lines), so the
+    join meets one row per movie on each side.
+    """
+    titles = catalogue.select("movie_id", strip_edges("title").alias("_title"))
+    return (per_movie.join(titles, "movie_id", "left")
+            .withColumn("title", F.coalesce("_title", F.lit(default))).drop("_title"))
+
+
+def titled_movies(catalogue: DataFrame) -> DataFrame:
+    """Catalogued movies whose stripped title is neither empty nor null, with that title."""
+    return (catalogue.select("movie_id", strip_edges("title").alias("title"))
+            .filter(F.col("title").isNotNull() & (F.col("title") != "")))
+
+
+def keep_all_titled(per_movie: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every titled catalogued movie, rated or not, with its statistics (null when unrated)."""
+    return titled_movies(catalogue).join(per_movie, "movie_id", "left")
+
+
+def attach_profiles(lines: DataFrame, profiles: DataFrame, columns: list[str]) -> DataFrame:
+    """Add profile columns to rating lines; lines of unknown users are dropped (inner join)."""
+    return lines.join(profiles.select("user_id", *columns), "user_id", "inner")

@@ -22,7 +22,13 @@ from reelvox.functions.values import (
     strip_edges,
 )
 from reelvox.operators.aggregates import conditional_mean, merged_mean, sum_and_count
-from reelvox.operators.dimensions import current_catalogue, current_profiles
+from reelvox.operators.dimensions import (
+    attach_profiles,
+    attach_titles,
+    current_catalogue,
+    current_profiles,
+    keep_all_titled,
+)
 from reelvox.operators.ranking import top_k_per_group, top_one
 
 UNKNOWN_TITLE = "Unknown"
@@ -57,9 +63,7 @@ def _rater_profiles(users: DataFrame) -> DataFrame:
 
 def ratings_with_user_profile(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Valid ratings of known users with the rater's stripped gender and age group."""
-    profiles = _rater_profiles(users).select("user_id", "gender", "age", "age_group")
-    return (valid_ratings(ratings)
-            .join(profiles, "user_id", "inner")
+    return (attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["gender", "age", "age_group"])
             .select("user_id", "movie_id", "rating", "ts", "file", "gender", "age", "age_group"))
 
 
@@ -67,10 +71,8 @@ def item_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean and count of valid ratings per movie id, with its title or 'Unknown'."""
     stats = (valid_ratings(ratings).groupBy("movie_id")
              .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
-    titles = current_catalogue(movies).select("movie_id", strip_edges("title").alias("title"))
-    return (stats.join(titles, "movie_id", "left")
-            .select("movie_id", F.coalesce("title", F.lit(UNKNOWN_TITLE)).alias("title"),
-                    "avg_rating", "n_ratings"))
+    return (attach_titles(stats, current_catalogue(movies), UNKNOWN_TITLE)
+            .select("movie_id", "title", "avg_rating", "n_ratings"))
 
 
 def best_rated_item(ratings: DataFrame, movies: DataFrame, min_ratings: int = 5) -> DataFrame:
@@ -90,21 +92,14 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return merged_mean(per_movie.join(movie_genres(movies), "movie_id", "inner"), ["genre"])
 
 
-def _titled_catalogue(movies: DataFrame) -> DataFrame:
-    return (current_catalogue(movies)
-            .select("movie_id", strip_edges("title").alias("title"))
-            .filter(F.col("title").isNotNull() & (F.col("title") != "")))
-
-
 def rating_by_gender(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Per titled catalogued movie: mean rating by 'M' and by 'F' users, 0.0 when none."""
-    rated = valid_ratings(ratings).join(_rater_profiles(users).select("user_id", "gender"),
-                                        "user_id", "inner")
+    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["gender"])
     means = rated.groupBy("movie_id").agg(
         conditional_mean(F.col("rating"), F.col("gender") == "M").alias("male_avg"),
         conditional_mean(F.col("rating"), F.col("gender") == "F").alias("female_avg"),
     )
-    return (_titled_catalogue(movies).join(means, "movie_id", "left")
+    return (keep_all_titled(means, current_catalogue(movies))
             .select("movie_id", "title",
                     F.coalesce("male_avg", F.lit(0.0)).alias("male_avg"),
                     F.coalesce("female_avg", F.lit(0.0)).alias("female_avg")))
@@ -115,20 +110,18 @@ AGE_COLUMNS = dict(zip(AGE_GROUP_LABELS, ("avg_0_18", "avg_18_35", "avg_35_50",
 
 def rating_by_age_group(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Per titled catalogued movie: mean rating in each age group, null when empty."""
-    rated = valid_ratings(ratings).join(_rater_profiles(users).select("user_id", "age_group"),
-                                        "user_id", "inner")
+    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["age_group"])
     means = rated.groupBy("movie_id").agg(*[
         conditional_mean(F.col("rating"), F.col("age_group") == label).alias(name)
         for label, name in AGE_COLUMNS.items()
     ])
-    return (_titled_catalogue(movies).join(means, "movie_id", "left")
+    return (keep_all_titled(means, current_catalogue(movies))
             .select("movie_id", "title", *AGE_COLUMNS.values()))
 
 
 def _per_movie_segment_sums(ratings: DataFrame, users: DataFrame, segment: str) -> DataFrame:
     """Partial sums per (movie, segment) over ratings of known users."""
-    rated = valid_ratings(ratings).join(_rater_profiles(users).select("user_id", segment),
-                                        "user_id", "inner")
+    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), [segment])
     return sum_and_count(rated, ["movie_id", segment])
 
 
@@ -148,8 +141,7 @@ def genre_age_group_ratings(ratings: DataFrame, movies: DataFrame, users: DataFr
 
 def occupation_rating_summary(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Rating volume, mean and distinct raters per occupation (null is its own group)."""
-    rated = valid_ratings(ratings).join(_rater_profiles(users).select("user_id", "occupation"),
-                                        "user_id", "inner")
+    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["occupation"])
     per_user = rated.groupBy("occupation", "user_id").agg(
         F.sum("rating").alias("total"), F.count("rating").alias("n"))
     return (per_user.groupBy("occupation")
@@ -196,10 +188,8 @@ def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Dat
     # A distributed top-k (TakeOrderedAndProject); only the k winners are numbered.
     ranked = (per_movie.orderBy(*order).limit(k)
               .withColumn("movie_rank", F.row_number().over(Window.orderBy(*order))))
-    titles = current_catalogue(movies).select("movie_id", strip_edges("title").alias("title"))
-    return (ranked.join(titles, "movie_id", "left")
-            .select(F.col("movie_rank").cast("int").alias("movie_rank"), "movie_id",
-                    F.coalesce("title", F.lit(UNKNOWN_TITLE)).alias("title"),
+    return (attach_titles(ranked, current_catalogue(movies), UNKNOWN_TITLE)
+            .select(F.col("movie_rank").cast("int").alias("movie_rank"), "movie_id", "title",
                     "n_ratings", "n_users"))
 
 
@@ -240,8 +230,7 @@ def genre_rating_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def rating_by_demographic_segment(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Mean and count per movie, gender and age group over ratings of known users."""
-    rated = valid_ratings(ratings).join(
-        _rater_profiles(users).select("user_id", "gender", "age_group"), "user_id", "inner")
+    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["gender", "age_group"])
     return (rated.groupBy("movie_id", "gender", "age_group")
             .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
 
