@@ -51,6 +51,10 @@ def _configured_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+# The folder chosen for a local session without a configured one, per application.
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
@@ -59,6 +63,9 @@ def shared_dir(spark: SparkSession) -> str:
     A cluster session without the setting is an error: executors on other
     hosts could not see a machine-local folder.
     """
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_DIRS:
+        return _LOCAL_DIRS[app]
     base = _configured_dir(spark)
     if base:
         return base.rstrip("/")
@@ -66,7 +73,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     base = tempfile.mkdtemp(prefix="reelvox-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set(CHECKPOINT_CONF, base)
+    _LOCAL_DIRS[app] = base
     return base
 
 
