@@ -8,7 +8,7 @@ RE2's ``[[:punct:]]`` and ``[[:space:]]`` are the same ASCII classes as Java's
 
 _CLEAN = "trim(regexp_replace(lower(review), '[[:punct:]0-9[:space:]]+', ' ', 'g'), ' ')"
 
-_VISIBLE = r"regexp_matches(review, '[^\x00-\x20]')"
+VISIBLE_TEXT = r"regexp_matches(review, '[^\x00-\x20]')"
 
 CLEANED_CTE = f"""
 cleaned AS (
@@ -33,30 +33,30 @@ tokens AS (
   WHERE word NOT IN (SELECT word FROM stopwords)
 )"""
 
-_TOKENS = "WITH " + ",".join([CLEANED_CTE, RAW_TOKENS_CTE, TOKENS_CTE])
+TOKENS_WITH = "WITH " + ",".join([CLEANED_CTE, RAW_TOKENS_CTE, TOKENS_CTE])
 
 NONEMPTY_REVIEWS_SQL = """
 SELECT * FROM hotel_reviews WHERE review IS NOT NULL AND review <> '' AND review <> ' '
 """
 
-NONBLANK_REVIEWS_SQL = f"SELECT * FROM hotel_reviews WHERE {_VISIBLE}"
+NONBLANK_REVIEWS_SQL = f"SELECT * FROM hotel_reviews WHERE {VISIBLE_TEXT}"
 
 CLEAN_REVIEW_TEXT_SQL = "WITH " + CLEANED_CTE + " SELECT * FROM cleaned"
 
 RAW_REVIEW_TOKENS_SQL = "WITH " + CLEANED_CTE + "," + RAW_TOKENS_CTE + " SELECT * FROM raw_tokens"
 
-REVIEW_TOKENS_SQL = _TOKENS + " SELECT * FROM tokens"
+REVIEW_TOKENS_SQL = TOKENS_WITH + " SELECT * FROM tokens"
 
-FREQUENT_WORDS_SQL = _TOKENS + """
+FREQUENT_WORDS_SQL = TOKENS_WITH + """
 SELECT word, count(*) AS frequency FROM tokens WHERE review_id IS NOT NULL
 GROUP BY word HAVING count(*) > 500
 """
 
-REVIEWS_PER_CATEGORY_SQL = _TOKENS + """
+REVIEWS_PER_CATEGORY_SQL = TOKENS_WITH + """
 SELECT category, count(DISTINCT review_id) AS n_reviews FROM tokens GROUP BY category
 """
 
-REVIEWS_PER_ASPECT_SQL = _TOKENS + """
+REVIEWS_PER_ASPECT_SQL = TOKENS_WITH + """
 SELECT aspect, count(DISTINCT review_id) AS n_reviews FROM tokens GROUP BY aspect
 """
 
@@ -65,7 +65,7 @@ def _top_aspect(sentiment: str) -> str:
     return f"""
 SELECT lower(aspect) AS aspect, count(*) AS n_opinions
 FROM hotel_reviews
-WHERE {_VISIBLE} AND lower(sentiment) = '{sentiment}' AND aspect IS NOT NULL
+WHERE {VISIBLE_TEXT} AND lower(sentiment) = '{sentiment}' AND aspect IS NOT NULL
 GROUP BY lower(aspect)
 ORDER BY n_opinions DESC, aspect ASC
 LIMIT 1
@@ -77,7 +77,7 @@ TOP_NEGATIVE_ASPECT_SQL = _top_aspect("negative")
 
 
 def _top_words(condition: str) -> str:
-    return _TOKENS + f"""
+    return TOKENS_WITH + f"""
 , scores AS (
   SELECT category, word, count(*) AS score FROM tokens
   WHERE review_id IS NOT NULL AND {condition}
@@ -96,7 +96,7 @@ TOP_RELATED_WORDS_SQL = _top_words("TRUE")
 SENTIMENT_SHARE_BY_ASPECT_SQL = f"""
 WITH s AS (
   SELECT lower(aspect) AS aspect, lower(sentiment) AS sentiment FROM hotel_reviews
-  WHERE {_VISIBLE} AND aspect IS NOT NULL)
+  WHERE {VISIBLE_TEXT} AND aspect IS NOT NULL)
 SELECT aspect,
        count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS n_negative,
@@ -119,7 +119,7 @@ REVIEW_LABEL_QUARANTINE_SQL = f"""
 SELECT * FROM (
   SELECT review_id, review, category, aspect, sentiment,
          CASE WHEN review_id IS NULL THEN 'missing_id'
-              WHEN review IS NULL OR NOT {_VISIBLE} THEN 'blank_text'
+              WHEN review IS NULL OR NOT {VISIBLE_TEXT} THEN 'blank_text'
               WHEN category IS NULL OR aspect IS NULL THEN 'missing_category'
               WHEN sentiment IS NULL
                    OR lower(sentiment) NOT IN ('positive', 'negative', 'neutral')
@@ -137,13 +137,13 @@ SELECT category, count(*) AS n_reviews, avg(n_words) AS avg_words, max(n_words)
 FROM lengths GROUP BY category
 """
 
-VOCABULARY_PER_CATEGORY_SQL = _TOKENS + """
+VOCABULARY_PER_CATEGORY_SQL = TOKENS_WITH + """
 SELECT category, count(*) AS n_tokens, count(DISTINCT word) AS n_words,
        count(DISTINCT review_id) AS n_reviews
 FROM tokens WHERE review_id IS NOT NULL GROUP BY category
 """
 
-TFIDF_TOP_WORDS_PER_CATEGORY_SQL = _TOKENS + """
+TFIDF_TOP_WORDS_PER_CATEGORY_SQL = TOKENS_WITH + """
 , tf AS (
   SELECT category, word, count(*) AS tf FROM tokens
   WHERE review_id IS NOT NULL AND category IS NOT NULL GROUP BY category, word),
@@ -158,7 +158,7 @@ SELECT category, CAST(rk AS INTEGER) AS word_rank, word, tf, score FROM (
 WHERE rk <= 5
 """
 
-WORD_POLARITY_SCORES_SQL = _TOKENS + """
+WORD_POLARITY_SCORES_SQL = TOKENS_WITH + """
 SELECT word, n_pos, n_neg, (n_pos - n_neg)::DOUBLE / (n_pos + n_neg) AS polarity FROM (
   SELECT word,
          count(*) FILTER (WHERE lower(sentiment) = 'positive') AS n_pos,
@@ -175,7 +175,7 @@ FROM hotel_reviews GROUP BY ALL HAVING count(*) > 1
 ASPECT_SENTIMENT_BY_CATEGORY_SQL = f"""
 WITH s AS (
   SELECT category, lower(aspect) AS aspect, lower(sentiment) AS sentiment FROM hotel_reviews
-  WHERE {_VISIBLE} AND aspect IS NOT NULL)
+  WHERE {VISIBLE_TEXT} AND aspect IS NOT NULL)
 SELECT category, aspect,
        count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS n_negative,
