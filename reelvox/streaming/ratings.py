@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelvox.functions.values import strip_edges
 from reelvox.operators.dimensions import current_catalogue
+from reelvox.plans.rating_quality import latest_line
 from reelvox.plans.ratings import UNKNOWN_TITLE, valid_ratings
 from reelvox.sources.tables import RATINGS
 from reelvox.streaming.sinks import UpdateLog
@@ -133,3 +134,36 @@ def daily_rating_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     days = state.filter(F.col("batch") == latest)
     return days.select("day", F.col("n").alias("n_ratings"),
                        (F.col("total") / F.col("n")).alias("avg_rating"))
+
+
+CURRENT_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, file STRING"
+
+
+def start_current_user_ratings(spark: SparkSession, landing_dir: str, out_dir: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Merge each delivered file into the current rating of every (user, movie).
+
+    Each micro-batch reduces its valid lines to one winner per (user, movie)
+    (greatest ts, null lowest, then file name, then rating) and writes them to
+    ``log/batch=<id>`` with overwrite, so a replayed batch rewrites the same
+    rows. The current table is the same rule applied over the log: a row
+    changes only when a newer line wins, merging a file twice changes nothing,
+    and the stream's checkpoint makes a restart resume at the first unmerged
+    file.
+    """
+    lines = rating_stream(spark, landing_dir)
+    log = os.path.join(out_dir, "log")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        winners = latest_line(valid_ratings(batch).select("user_id", "movie_id", "rating", "ts", "file"))
+        winners.write.mode("overwrite").parquet(os.path.join(log, f"batch={batch_id}"))
+
+    writer = (lines.writeStream.outputMode("append").foreachBatch(publish)
+              .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def current_user_ratings_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current rating per (user, movie) after every merged file."""
+    logged = spark.read.schema(f"{CURRENT_SCHEMA}, batch BIGINT").parquet(os.path.join(out_dir, "log"))
+    return latest_line(logged.drop("batch"))
