@@ -41,7 +41,7 @@ def start_movie_rating_summary(spark: SparkSession, landing_dir: str, movies: Da
     titles = current_catalogue(movies).select("movie_id", strip_edges("title").alias("title"))
     stats = (valid_ratings(rating_stream(spark, landing_dir)).groupBy("movie_id")
              .agg(F.sum("rating").alias("total"), F.count("rating").alias("n_ratings")))
-    log = UpdateLog(os.path.join(out_dir, "result"), ["movie_id"])
+    log = UpdateLog(os.path.join(out_dir, "result"), ["movie_id"], SUMMARY_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.join(titles, "movie_id", "left")
@@ -55,7 +55,7 @@ def start_movie_rating_summary(spark: SparkSession, landing_dir: str, movies: Da
 
 
 def movie_rating_summary_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpdateLog(os.path.join(out_dir, "result"), ["movie_id"]).current(spark, SUMMARY_SCHEMA)
+    return UpdateLog(os.path.join(out_dir, "result"), ["movie_id"], SUMMARY_SCHEMA).current(spark)
 
 
 def _day_end(ts_col):
@@ -146,24 +146,29 @@ def start_current_user_ratings(spark: SparkSession, landing_dir: str, out_dir: s
     Each micro-batch reduces its valid lines to one winner per (user, movie)
     (greatest ts, null lowest, then file name, then rating) and writes them to
     ``log/batch=<id>`` with overwrite, so a replayed batch rewrites the same
-    rows. The current table is the same rule applied over the log: a row
+    rows. The current table is the same rule applied over the log (and its
+    periodic snapshots): a row
     changes only when a newer line wins, merging a file twice changes nothing,
     and the stream's checkpoint makes a restart resume at the first unmerged
     file.
     """
     lines = rating_stream(spark, landing_dir)
-    log = os.path.join(out_dir, "log")
+    log = _current_log(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_line(valid_ratings(batch).select("user_id", "movie_id", "rating", "ts", "file"))
-        winners.write.mode("overwrite").parquet(os.path.join(log, f"batch={batch_id}"))
+        log.write_batch(latest_line(valid_ratings(batch).select(
+            "user_id", "movie_id", "rating", "ts", "file")), batch_id)
 
     writer = (lines.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _current_log(out_dir: str) -> UpdateLog:
+    return UpdateLog(os.path.join(out_dir, "merged"), ["user_id", "movie_id"], CURRENT_SCHEMA,
+                     combine=lambda logged: latest_line(logged.drop("batch")))
+
+
 def current_user_ratings_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current rating per (user, movie) after every merged file."""
-    logged = spark.read.schema(f"{CURRENT_SCHEMA}, batch BIGINT").parquet(os.path.join(out_dir, "log"))
-    return latest_line(logged.drop("batch"))
+    return _current_log(out_dir).current(spark)

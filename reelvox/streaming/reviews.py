@@ -54,12 +54,12 @@ def start_word_counts(spark: SparkSession, landing_dir: str, stopwords: DataFram
     tokens = review_tokens(review_stream(spark, landing_dir), stopwords)
     counts = (tokens.filter(F.col("review_id").isNotNull()).groupBy("word")
               .agg(F.count(F.lit(1)).alias("frequency")))
-    log = UpdateLog(os.path.join(out_dir, "result"), ["word"])
+    log = UpdateLog(os.path.join(out_dir, "result"), ["word"], WORD_COUNT_SCHEMA)
     return _start(counts, out_dir, "update", available_now, log.write_batch)
 
 
 def word_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpdateLog(os.path.join(out_dir, "result"), ["word"]).current(spark, WORD_COUNT_SCHEMA)
+    return UpdateLog(os.path.join(out_dir, "result"), ["word"], WORD_COUNT_SCHEMA).current(spark)
 
 
 def start_aspect_sentiment_counts(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -70,10 +70,10 @@ def start_aspect_sentiment_counts(spark: SparkSession, landing_dir: str, out_dir
               .filter(F.col("aspect").isNotNull() & F.col("sentiment").isNotNull())
               .groupBy(F.lower("aspect").alias("aspect"), F.lower("sentiment").alias("sentiment"))
               .agg(F.count(F.lit(1)).alias("n_opinions")))
-    log = UpdateLog(os.path.join(out_dir, "result"), ["aspect", "sentiment"])
+    log = UpdateLog(os.path.join(out_dir, "result"), ["aspect", "sentiment"], ASPECT_SENTIMENT_SCHEMA)
     return _start(counts, out_dir, "update", available_now, log.write_batch)
 
 
 def aspect_sentiment_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpdateLog(os.path.join(out_dir, "result"), ["aspect", "sentiment"]).current(
-        spark, ASPECT_SENTIMENT_SCHEMA)
+    return UpdateLog(os.path.join(out_dir, "result"), ["aspect", "sentiment"],
+                     ASPECT_SENTIMENT_SCHEMA).current(spark)

@@ -80,3 +80,23 @@ def test_aspect_sentiment_stream_counts(spark):
     SV.start_aspect_sentiment_counts(spark, landing, root).awaitTermination()
     got = [tuple(r) for r in SV.aspect_sentiment_counts_table(spark, root).collect()]
     assert got == [("rooms", "positive", 2)]
+
+
+def test_update_log_snapshots_do_not_change_the_current_table(spark):
+    from reelvox.streaming.sinks import UpdateLog
+
+    root = tempfile.mkdtemp(prefix="reelvox-test-")
+    schema = "word STRING, frequency BIGINT"
+    plain = UpdateLog(os.path.join(root, "plain"), ["word"], schema, snapshot_every=0)
+    snapped = UpdateLog(os.path.join(root, "snapped"), ["word"], schema, snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 3), ("c", 2)], [("a", 5)]]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        plain.write_batch(df, batch_id)
+        snapped.write_batch(df, batch_id)
+        # Replaying a batch after a restart rewrites the same rows.
+        snapped.write_batch(df, batch_id)
+    expected = {("a", 5), ("b", 3), ("c", 2)}
+    assert {tuple(r) for r in plain.current(spark).collect()} == expected
+    assert {tuple(r) for r in snapped.current(spark).collect()} == expected
+    assert os.path.isdir(os.path.join(root, "snapped", "snapshot", "batch=3"))
