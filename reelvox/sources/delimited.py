@@ -201,3 +201,35 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def write_key_counts(counts: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headerless ``key,count`` lines (null keys as empty fields)."""
     counts.write.mode(mode).options(**EXACT_CSV).csv(path)
+
+
+# --- typing text tables for the analyses --------------------------------------------------
+
+def _id(c: str):
+    text = F.col(c)
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+
+
+def as_ratings_table(lines: DataFrame) -> DataFrame:
+    """Rating-file rows (all text) in the ``ratings`` table schema.
+
+    Ids and ts become 64-bit integers (null when not an integer); the rating
+    stays text, so the analyses apply their own validity rule to it.
+    """
+    return lines.select(_id("user_id").alias("user_id"), _id("movie_id").alias("movie_id"),
+                        F.col("rating"), _id("ts").alias("ts"), F.col("file"))
+
+
+def as_movies_table(lines: DataFrame) -> DataFrame:
+    """Catalogue-line rows in the ``movies`` table schema."""
+    return lines.select(_id("movie_id").alias("movie_id"), "title", "genres")
+
+
+def as_users_table(lines: DataFrame) -> DataFrame:
+    """User-line rows in the ``users`` table schema."""
+    return lines.select(_id("user_id").alias("user_id"), "gender", "age", "occupation", "zip")
+
+
+def as_reviews_table(lines: DataFrame) -> DataFrame:
+    """Review-line rows in the ``hotel_reviews`` table schema."""
+    return lines.select(_id("id").alias("review_id"), "review", "category", "aspect", "sentiment")

@@ -98,3 +98,23 @@ def test_report_lines_split_at_last_tab(spark, folder):
     D.write_report(report, os.path.join(folder, "rep"))
     back = sorted(tuple(r) for r in D.read_report(spark, os.path.join(folder, "rep")).collect())
     assert back == [("A title", "AverageRating: 4.00 (TotalRatings: 2)"), ("Best line", "")]
+
+
+def test_reports_from_text_files_match_the_tables(spark, folder):
+    from pyspark.sql import functions as F
+
+    from reelvox.plans import reports as P
+
+    t = Tables(spark, data_dir("sf0.001"))
+    # Titles with commas shift into genres when read back from text, as the line format
+    # intends; keep them out so both paths see the same catalogue.
+    movies = t.movies.filter(~F.coalesce(F.col("title").contains(","), F.lit(False)))
+    ratings = t.ratings.filter(~F.coalesce(F.col("rating").contains(","), F.lit(False)))
+    D.write_movie_lines(movies, os.path.join(folder, "movies"))
+    D.write_rating_files(ratings, os.path.join(folder, "ratings"))
+    text_movies = D.as_movies_table(D.read_movie_lines(spark, os.path.join(folder, "movies")))
+    text_ratings = D.as_ratings_table(D.read_rating_files(spark, os.path.join(folder, "ratings")))
+    from_text = P.movie_rating_lines(text_ratings, text_movies)
+    from_tables = P.movie_rating_lines(ratings, movies)
+    assert from_text.exceptAll(from_tables).count() == 0
+    assert from_tables.exceptAll(from_text).count() == 0
