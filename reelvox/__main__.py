@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from reelvox import jobs
 from reelvox.session import build_session
 
@@ -36,13 +38,15 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.analysis not in known or not args.tables_dir:
         parser.error(f"unknown analysis or missing tables_dir; known: {', '.join(sorted(known))}")
-    spark = build_session(args.master)
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master)
     result = known[args.analysis](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
