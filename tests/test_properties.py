@@ -55,3 +55,10 @@ def test_report_rerun_gives_the_same_rows(spark):
     first = [tuple(r) for r in P.write_and_reload_report(spark, lines, out).collect()]
     second = [tuple(r) for r in P.write_and_reload_report(spark, lines, out).collect()]
     assert sorted(first) == sorted(second) and len(first) == lines.count()
+
+
+def test_repeated_stopwords_change_nothing(spark):
+    t = Tables(spark, data_dir("odd"))
+    once = V.review_tokens(t.hotel_reviews, t.stopwords.distinct())
+    thrice = V.review_tokens(t.hotel_reviews, t.stopwords.unionByName(t.stopwords).unionByName(t.stopwords))
+    assert _same(once, thrice)
