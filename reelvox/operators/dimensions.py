@@ -58,3 +58,29 @@ def keep_all_titled(per_movie: DataFrame, catalogue: DataFrame) -> DataFrame:
 def attach_profiles(lines: DataFrame, profiles: DataFrame, columns: list[str]) -> DataFrame:
     """Add profile columns to rating lines; lines of unknown users are dropped (inner join)."""
     return lines.join(profiles.select("user_id", *columns), "user_id", "inner")
+
+
+def attach_profiles_split(lines: DataFrame, profiles: DataFrame, columns: list[str],
+                          hot_share: float | None = None) -> DataFrame:
+    """Per-line profile join that sends hot users through a broadcast join.
+
+    A user is hot when it holds at least ``hot_share`` of all lines (by
+    default one shuffle partition's fair share, 1 / spark.sql.shuffle.partitions).
+    Shares sum to one, so there are at most 1 / hot_share hot users: their ids
+    and profiles form a table with a proven size bound, which is broadcast, and
+    their lines join it where they are, without a shuffle. Every other user
+    holds less than one partition's share and goes through the ordinary
+    shuffled join. Lines of unknown users are dropped, as in ``attach_profiles``.
+    """
+    spark = lines.sparkSession
+    if hot_share is None:
+        hot_share = 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    threshold = lines.select(F.count(F.lit(1)) * F.lit(hot_share)).scalar()
+    hot = (lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") >= threshold).select("user_id"))
+    selected = profiles.select("user_id", *columns)
+    hot_profiles = selected.join(F.broadcast(hot), "user_id", "left_semi")
+    hot_lines = lines.join(F.broadcast(hot_profiles), "user_id", "inner")
+    cold_lines = (lines.join(F.broadcast(hot), "user_id", "left_anti")
+                  .join(selected, "user_id", "inner"))
+    return hot_lines.unionByName(cold_lines)

@@ -21,9 +21,10 @@ from reelvox.functions.values import (
     rating_value,
     strip_edges,
 )
-from reelvox.operators.aggregates import conditional_mean, merged_mean, sum_and_count
+from reelvox.operators.aggregates import merged_mean, sum_and_count
 from reelvox.operators.dimensions import (
     attach_profiles,
+    attach_profiles_split,
     attach_titles,
     current_catalogue,
     current_profiles,
@@ -61,9 +62,25 @@ def _rater_profiles(users: DataFrame) -> DataFrame:
     )
 
 
+def rater_movie_sums(ratings: DataFrame) -> DataFrame:
+    """Valid lines summed per (user, movie): (total, n).
+
+    Analyses that join ratings to user profiles and then aggregate per movie
+    join these sums instead of the lines: a user, however many lines they sent,
+    brings at most one row per movie into the profile join.
+    """
+    return sum_and_count(valid_ratings(ratings), ["user_id", "movie_id"])
+
+
+def _segment_mean(segment, label: str):
+    hit = segment == label
+    return F.sum(F.when(hit, F.col("total"))) / F.sum(F.when(hit, F.col("n")))
+
+
 def ratings_with_user_profile(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Valid ratings of known users with the rater's stripped gender and age group."""
-    return (attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["gender", "age", "age_group"])
+    lines = valid_ratings(ratings)
+    return (attach_profiles_split(lines, _rater_profiles(users), ["gender", "age", "age_group"])
             .select("user_id", "movie_id", "rating", "ts", "file", "gender", "age", "age_group"))
 
 
@@ -94,10 +111,10 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def rating_by_gender(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Per titled catalogued movie: mean rating by 'M' and by 'F' users, 0.0 when none."""
-    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["gender"])
+    rated = attach_profiles(rater_movie_sums(ratings), _rater_profiles(users), ["gender"])
     means = rated.groupBy("movie_id").agg(
-        conditional_mean(F.col("rating"), F.col("gender") == "M").alias("male_avg"),
-        conditional_mean(F.col("rating"), F.col("gender") == "F").alias("female_avg"),
+        _segment_mean(F.col("gender"), "M").alias("male_avg"),
+        _segment_mean(F.col("gender"), "F").alias("female_avg"),
     )
     return (keep_all_titled(means, current_catalogue(movies))
             .select("movie_id", "title",
@@ -110,10 +127,9 @@ AGE_COLUMNS = dict(zip(AGE_GROUP_LABELS, ("avg_0_18", "avg_18_35", "avg_35_50",
 
 def rating_by_age_group(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Per titled catalogued movie: mean rating in each age group, null when empty."""
-    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["age_group"])
+    rated = attach_profiles(rater_movie_sums(ratings), _rater_profiles(users), ["age_group"])
     means = rated.groupBy("movie_id").agg(*[
-        conditional_mean(F.col("rating"), F.col("age_group") == label).alias(name)
-        for label, name in AGE_COLUMNS.items()
+        _segment_mean(F.col("age_group"), label).alias(name) for label, name in AGE_COLUMNS.items()
     ])
     return (keep_all_titled(means, current_catalogue(movies))
             .select("movie_id", "title", *AGE_COLUMNS.values()))
@@ -121,8 +137,9 @@ def rating_by_age_group(ratings: DataFrame, movies: DataFrame, users: DataFrame)
 
 def _per_movie_segment_sums(ratings: DataFrame, users: DataFrame, segment: str) -> DataFrame:
     """Partial sums per (movie, segment) over ratings of known users."""
-    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), [segment])
-    return sum_and_count(rated, ["movie_id", segment])
+    rated = attach_profiles(rater_movie_sums(ratings), _rater_profiles(users), [segment])
+    return (rated.groupBy("movie_id", segment)
+            .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
 
 
 def genre_gender_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -141,9 +158,8 @@ def genre_age_group_ratings(ratings: DataFrame, movies: DataFrame, users: DataFr
 
 def occupation_rating_summary(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Rating volume, mean and distinct raters per occupation (null is its own group)."""
-    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["occupation"])
-    per_user = rated.groupBy("occupation", "user_id").agg(
-        F.sum("rating").alias("total"), F.count("rating").alias("n"))
+    per_user = attach_profiles(sum_and_count(valid_ratings(ratings), ["user_id"]), _rater_profiles(users),
+                               ["occupation"])
     return (per_user.groupBy("occupation")
             .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("_t"),
                  F.count("user_id").alias("n_users"))
@@ -230,9 +246,8 @@ def genre_rating_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def rating_by_demographic_segment(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Mean and count per movie, gender and age group over ratings of known users."""
-    rated = attach_profiles(valid_ratings(ratings), _rater_profiles(users), ["gender", "age_group"])
-    return (rated.groupBy("movie_id", "gender", "age_group")
-            .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
+    rated = attach_profiles(rater_movie_sums(ratings), _rater_profiles(users), ["gender", "age_group"])
+    return merged_mean(rated, ["movie_id", "gender", "age_group"])
 
 
 def rating_trend_per_movie(ratings: DataFrame) -> DataFrame:
