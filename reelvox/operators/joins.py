@@ -17,3 +17,17 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word: str = "word"
     """
     stop = stopwords.select(F.col("word").alias("_stop")).distinct()
     return tokens.join(F.broadcast(stop), F.col(word) == F.col("_stop"), "left_anti")
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                salts: int = 32) -> DataFrame:
+    """Join a large table to a small per-key table so that no key's rows meet in one task.
+
+    Each row of ``big`` gets a salt from its position (row id modulo
+    ``salts``), so even identical copies spread; ``small`` is replicated once
+    per salt. The join on (key, salt) then splits one hot key over ``salts``
+    tasks, at the cost of ``salts`` copies of the small side.
+    """
+    salted = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    replicated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(replicated, [key, "_salt"], how).drop("_salt")

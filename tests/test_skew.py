@@ -52,3 +52,18 @@ def test_hot_user_join_is_split(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_hot_file_join_is_salted(spark):
+    from reelvox.plans import rating_quality as Q
+
+    # Made-up lines: one file holds two thirds of them.
+    lines = spark.range(9_000).select(
+        (F.col("id") % 50).alias("user_id"), (F.col("id") % 70).alias("movie_id"),
+        F.lit("3.5").alias("rating"), (F.col("id") * 1000).alias("ts"),
+        F.when(F.col("id") % 3 == 0, F.lit("a")).otherwise(F.lit("b")).alias("file"))
+    audit = Q.rating_file_audit(spark.createDataFrame(lines.rdd, RATINGS))
+    got = {r.file: r.n_lines for r in audit.collect()}
+    assert got == {"a": 3_000, "b": 6_000}
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
