@@ -42,6 +42,6 @@ def test_genre_means_aggregate_before_exploding(spark):
 
 def test_no_cartesian_products(spark):
     for query in (jobs.tfidf_top_words_per_category, jobs.rating_by_gender, jobs.late_rating_lines,
-                  jobs.rating_file_audit):
+                  jobs.rating_file_audit, jobs.movie_similarity, jobs.ratings_with_user_profile):
         text = plan(query(spark, data_dir("sf0.01")))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
