@@ -51,6 +51,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1),
     )
 
 
+def _size(text: str) -> Column:
+    """Number of words: splitting at the words leaves one piece more."""
+    return (F.size(F.split(F.coalesce(text, F.lit("")), WORD)) - 1).cast("long")
+
+
 def _draw(key: Column, seed: int) -> Column:
     """A number in [0, 1) that depends on the key and the seed alone."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
@@ -60,10 +65,10 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rate:
                 seed: int = 7, key: str = "doc_id", text: str = "text",
                 source: str = "source") -> DataFrame:
     """``docs`` with its size, its source's size and target, and how often the mix takes it."""
-    sized = docs.withColumn("_size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = docs.withColumn("_size", _size(text))
     targets = store(source_targets(
         docs.select(F.col(source).alias("_source"),
-                    F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("_size")),
+                    _size(text).alias("_size")),
         weights, max_rate))
     # A null source joins like any other under a key that is never null.
     name = lambda c: F.concat(F.when(F.col(c).isNull(), "0").otherwise("1"), F.coalesce(F.col(c), F.lit("")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvox.llm import language_model, mixing, quality, simhash, vectors, warc
+from reelvox.llm import (decontamination, language_model, licenses, mixing, passages, quality, simhash,
+                         vectors, warc)
 from reelvox.llm.common import read
 
 
@@ -50,3 +51,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth vector, out of all."""
     table = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return vectors.nearest(table, table.where("vec_id % 20 = 0"), k=20)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan(read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontamination.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    cut = passages.remove_repeated(read(spark, tables_dir, "documents").select("doc_id", "text"), with_text=False)
+    return cut.select("_row.doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"),
+                      F.col("_digest").alias("kept_sha256"))
