@@ -107,4 +107,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshol
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
     leaks = find_leaks(docs, benchmark, **options).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(_small(store(leaks)), docs["doc_id"].eqNullSafe(F.col("_leaked")), "left_anti")
+    leaks = store(leaks)
+    return docs.join(_small(leaks), docs["doc_id"].eqNullSafe(leaks["_leaked"]), "left_anti")

@@ -82,8 +82,10 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rate:
     return joined.withColumn("_copies", whole + extra).drop("_key", "_rate")
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+                **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``."""
-    mixed = with_copies(docs, **options).where("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *[mixed[f"`{c}`"] for c in docs.columns])
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"),
+                       *[docs[f"`{c}`"].alias(name) for c, name in ((key, "key"), (text, "text"), (source, "source"))])
+    mixed = with_copies(rows, key="key", text="text", source="source", **options).where("_copies > 0")
+    return mixed.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("_row.*")

@@ -191,7 +191,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     rows = docs.select(F.coalesce(part, F.lit(0)).alias("part"), F.lit(True).alias("is_doc"), F.col("doc_id").alias("id"),
                        F.col("text").cast("binary").alias("text"),
                        (row if with_text else F.struct("doc_id")).alias("row"))
-    patterns = passages.select(F.explode(where).cast("int").alias("part"), F.lit(False).alias("is_doc"), F.col("owner").alias("id"),
+    patterns = passages.select(F.explode(where.cast("array<int>")).alias("part"), F.lit(False).alias("is_doc"), F.col("owner").alias("id"),
                                F.col("passage").alias("text"), F.lit(None).cast(rows.schema["row"].dataType).alias("row"))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,3 +146,9 @@ def score(docs: DataFrame, trees: Trees | None) -> DataFrame:
                 yield pd.Series(trees.predict(x))
 
     return docs.withColumn("_score", rate(F.col("text").cast("binary")))
+
+
+def keep_good(docs: DataFrame, trees: Trees | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` with a score of at least ``least``, with their own columns only."""
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"), "text")
+    return score(rows, trees).where(F.col("_score") >= least).select("_row.*")

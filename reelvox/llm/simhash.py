@@ -138,3 +138,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, threshold: int = 2) -> Da
     # Stored, so that the last join sees plain shuffles and can split a hot fingerprint.
     labels = store(named.select("_print", part.alias("component")).join(groups, "component").select("_print", "_group"))
     return prints.join(labels, "_print").select("doc_id", "_print", "_group")
+
+
+def keep_one_per_group(docs: DataFrame, shingle: int = 3, threshold: int = 2) -> DataFrame:
+    """The row with the smallest doc_id of each group, exact repeats of it once.
+
+    Rows that share a doc_id but not a text are told apart by a hash of the text.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, threshold)
+    kept = groups.select(F.col("_group").alias("_kept")).distinct()
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"), key.alias("_key"))
+    return rows.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).select("_row.*")
