@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvox.session import fresh_dir, shared_dir
@@ -11,8 +12,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_SPAN = 4096
-_POWERS = np.cumprod(np.full(_SPAN, 0x9E3779B97F4A7C15, np.uint64))
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -35,19 +34,11 @@ def store_table(df: DataFrame, *name: str) -> DataFrame:
 
 def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every white-space separated word, and its 64-bit hash."""
-    data = np.frombuffer(text, np.uint8)
-    inside = np.concatenate(([False], ~_SPACE[data], [False]))
+    inside = np.concatenate(([False], ~_SPACE[np.frombuffer(text, np.uint8)], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return starts, ends, np.zeros(0, np.uint64)
-    first, data = starts[0], data[starts[0]:]
-    place = np.arange(len(data)) - np.repeat(starts - first, np.diff(np.append(starts - first, len(data))))
-    terms = (data.astype(np.uint64) + np.uint64(1)) * _POWERS[place % _SPAN]
-    if (ends - starts).max() > _SPAN:
-        terms *= (2 * (place // _SPAN) + 1).astype(np.uint64)
-    terms[_SPACE[data]] = 0
-    return starts, ends, mix(np.add.reduceat(terms, starts - first))
+    # split() of bytes parts at the same six characters as _SPACE.
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, text.split()), np.uint64, len(edges) // 2)
+    return edges[::2], edges[1::2], hashes
 
 
 def mix(h: np.ndarray) -> np.ndarray:

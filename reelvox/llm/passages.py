@@ -123,23 +123,33 @@ def _passages(docs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
             .select("part", "owner", "text", "wanted").mapInPandas(cut, "part int, owner long, passage binary"))
 
 
+def _letters(hashes: np.ndarray) -> str:
+    """Four letters per word, of 16 each, with the first from an alphabet of its own.
+
+    An automaton looks through a node's branches one by one, so few letters keep it fast;
+    the first letter keeps matches from starting within a word.
+    """
+    nibbles = (hashes[:, None] >> np.array([32, 36, 40, 44], np.uint64)).astype(np.uint8) & 15
+    return (nibbles + np.array([80, 64, 64, 64], np.uint8)).tobytes().decode("latin-1")
+
+
 class Automaton:
     """The passages of one part of the corpus, found in documents by their phrases."""
 
     def __init__(self):
         self.passages: list[tuple[int, np.ndarray]] = []
-        self.phrases: dict[tuple, list] = {}
+        self.phrases: dict[str, list] = {}
         self.search = None
 
     def add(self, owner: int, passage: bytes) -> None:
         hashes = words(passage)[2]
-        keys = (hashes >> np.uint64(32)).tolist()
-        for at in range(0, len(keys) - PHRASE + 1, PHRASE):
-            self.phrases.setdefault(tuple(keys[at:at + PHRASE]), []).append((len(self.passages), at))
+        letters = _letters(hashes)
+        for at in range(0, len(hashes) - PHRASE + 1, PHRASE):
+            self.phrases.setdefault(letters[4 * at:4 * (at + PHRASE)], []).append((len(self.passages), at))
         self.passages.append((owner, hashes))
 
     def compile(self) -> None:
-        self.search = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        self.search = ahocorasick.Automaton()
         for phrase, places in self.phrases.items():
             self.search.add_word(phrase, places)
         self.search.make_automaton()
@@ -150,8 +160,8 @@ class Automaton:
         if not self.phrases or len(hashes) < WINDOW:
             return mask
         followed: dict[tuple, int] = {}
-        for end, places in self.search.iter(tuple((hashes >> np.uint64(32)).tolist())):
-            start = end - PHRASE + 1
+        for end, places in self.search.iter(_letters(hashes)):
+            start = end // 4 - PHRASE + 1
             for number, at in places:
                 owner, passage = self.passages[number]
                 if owner >= doc_id or followed.get((number, start - at), -1) > start:
