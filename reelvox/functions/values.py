@@ -62,6 +62,11 @@ def rating_problem(c="rating") -> Column:
     )
 
 
+def utc_date(c="ts") -> Column:
+    """The UTC date of a time in seconds since 1970, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(_col(c) / 86_400).cast("int"))
+
+
 def age_group(c="age") -> Column:
     """Upper-inclusive age group label; null for a null age."""
     age = _col(c)

@@ -74,11 +74,7 @@ def attach_profiles_split(lines: DataFrame, profiles: DataFrame, columns: list[s
     """
     spark = lines.sparkSession
     if hot_share is None:
-        try:
-            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        except (TypeError, ValueError):
-            partitions = spark.sparkContext.defaultParallelism
-        hot_share = 1.0 / max(1, partitions)
+        hot_share = 1.0 / shuffle_partitions(spark)
     threshold = lines.select(F.count(F.lit(1)) * F.lit(hot_share)).scalar()
     hot = (lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
            .filter(F.col("_n") >= threshold).select("user_id"))

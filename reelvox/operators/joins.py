@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The stop-word list is a fixed, hand-kept list of a few hundred entries at
@@ -20,14 +20,16 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word: str = "word"
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int = 32) -> DataFrame:
+                salts: int = 32, salt: Column | None = None) -> DataFrame:
     """Join a large table to a small per-key table so that no key's rows meet in one task.
 
     Each row of ``big`` gets a salt from its position (row id modulo
-    ``salts``), so even identical copies spread; ``small`` is replicated once
+    ``salts``), so even identical copies spread. Where ``big`` comes out of a
+    shuffle, positions change when a task is repeated: pass a whole number made
+    from its columns as ``salt``. Then ``small`` is replicated once
     per salt. The join on (key, salt) then splits one hot key over ``salts``
     tasks, at the cost of ``salts`` copies of the small side.
     """
-    salted = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    salted = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id() if salt is None else salt, F.lit(salts)))
     replicated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")

@@ -20,6 +20,7 @@ from reelvox.functions.values import (
     movie_id_text,
     rating_value,
     strip_edges,
+    utc_date,
 )
 from reelvox.operators.aggregates import merged_mean, sum_and_count
 from reelvox.operators.dimensions import (
@@ -228,17 +229,20 @@ def top_movies_per_genre(ratings: DataFrame, movies: DataFrame, k: int = 10,
 def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
     """Valid lines, mean, active users and rated movies per UTC calendar month."""
     dated = (valid_ratings(ratings).filter(F.col("ts").isNotNull())
-             .withColumn("month", F.date_format(F.timestamp_seconds("ts"), "yyyy-MM")))
-    return (dated.groupBy("month")
-            .agg(F.count("rating").alias("n_ratings"), F.avg("rating").alias("avg_rating"),
-                 F.count_distinct("user_id").alias("n_users"),
-                 F.count_distinct("movie_id").alias("n_movies")))
+             .withColumn("month", F.date_format(utc_date("ts"), "yyyy-MM")))
+    # One combining aggregate per distinct count; two in one would copy every line for each.
+    per_user = sum_and_count(dated, ["month", "user_id"]).groupBy("month").agg(
+        F.sum("n").alias("n_ratings"), F.sum("total").alias("_total"), F.count("user_id").alias("n_users"))
+    per_movie = dated.select("month", "movie_id").distinct().groupBy("month").agg(F.count("movie_id").alias("n_movies"))
+    return (per_user.join(per_movie, "month")
+            .select("month", "n_ratings", (F.col("_total") / F.col("n_ratings")).alias("avg_rating"),
+                    "n_users", "n_movies"))
 
 
 def genre_rating_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean and count per genre and UTC year of the event time, catalogued movies only."""
     dated = (valid_ratings(ratings).filter(F.col("ts").isNotNull())
-             .withColumn("year", F.year(F.timestamp_seconds("ts")).cast("int")))
+             .withColumn("year", F.year(utc_date("ts"))))
     per_movie_year = sum_and_count(dated, ["movie_id", "year"])
     joined = per_movie_year.join(movie_genres(movies), "movie_id", "inner")
     return merged_mean(joined, ["genre", "year"]).select("genre", "year", "avg_rating", "n_ratings")
@@ -253,7 +257,7 @@ def rating_by_demographic_segment(ratings: DataFrame, users: DataFrame) -> DataF
 def rating_trend_per_movie(ratings: DataFrame) -> DataFrame:
     """Mean and count of valid ratings per movie and UTC calendar quarter ('YYYY-Qn')."""
     dated = (valid_ratings(ratings).filter(F.col("ts").isNotNull())
-             .withColumn("quarter", F.date_format(F.timestamp_seconds("ts"), "yyyy-'Q'q")))
+             .withColumn("quarter", F.date_format(utc_date("ts"), "yyyy-'Q'q")))
     return (dated.groupBy("movie_id", "quarter")
             .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")))
 

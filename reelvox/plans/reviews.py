@@ -120,9 +120,13 @@ def top_related_words(tokens: DataFrame, k: int = 5) -> DataFrame:
 
 def vocabulary_per_category(tokens: DataFrame) -> DataFrame:
     """Tokens, distinct words and distinct reviews per category (counted tokens only)."""
-    return (_counted(tokens).groupBy("category")
-            .agg(F.count(F.lit(1)).alias("n_tokens"), F.count_distinct("word").alias("n_words"),
-                 F.count_distinct("review_id").alias("n_reviews")))
+    counted = _counted(tokens)
+    per_word = (counted.groupBy("category", "word").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("category").agg(F.sum("n").alias("n_tokens"), F.count("word").alias("n_words")))
+    per_review = (counted.select(F.col("category").alias("_category"), "review_id").distinct()
+                  .groupBy("_category").agg(F.count("review_id").alias("n_reviews")))
+    return (per_word.join(per_review, F.col("category").eqNullSafe(F.col("_category")))
+            .select("category", "n_tokens", "n_words", "n_reviews"))
 
 
 def tfidf_top_words_per_category(tokens: DataFrame, k: int = 5) -> DataFrame:
@@ -239,13 +243,13 @@ def duplicate_opinion_rows(reviews: DataFrame) -> DataFrame:
 
 # --- approximate statistics ----------------------------------------------------------
 
-def approx_distinct_reviews_per_category(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct review ids per category (relative std error ``rsd``).
+def approx_distinct_reviews_per_category(tokens: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct review ids per category, from 2^``precision`` counters at most.
 
     The sketch is merged map-side, so no (category, review_id) pair is shuffled.
     """
     return tokens.groupBy("category").agg(
-        F.approx_count_distinct("review_id", rsd).cast("double").alias("n_reviews_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("review_id", precision)).cast("double").alias("n_reviews_approx"))
 
 
 def approx_frequent_words(tokens: DataFrame, more_than: int = 500) -> DataFrame:

@@ -98,3 +98,11 @@ def source_key(tables_dir: str) -> str:
     name = os.path.basename(os.path.normpath(tables_dir)) or "root"
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:10]
     return f"{name}-{digest}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has; the default parallelism where the setting is not a number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelvox.functions.values import strip_edges
+from reelvox.functions.values import strip_edges, utc_date
 from reelvox.operators.dimensions import current_catalogue
 from reelvox.plans.rating_quality import latest_line
 from reelvox.plans.ratings import UNKNOWN_TITLE, valid_ratings
@@ -103,7 +103,7 @@ def start_daily_rating_counts(spark: SparkSession, landing_dir: str, out_dir: st
             F.greatest(prev_mark, F.max("file_max").over(earlier)).alias("w"))
         kept = (batch.join(F.broadcast(marks), "file")
                 .filter(F.col("w").isNull() | (_day_end(F.col("ts")) > F.col("w") - 86_400)))
-        added = (kept.groupBy(F.to_date(F.timestamp_seconds("ts")).alias("day"))
+        added = (kept.groupBy(utc_date("ts").alias("day"))
                  .agg(F.sum("rating").alias("total"), F.count("rating").alias("n")))
         merged = (days.unionByName(added).groupBy("day")
                   .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
@@ -114,7 +114,7 @@ def start_daily_rating_counts(spark: SparkSession, landing_dir: str, out_dir: st
         # those that were still open before this batch are emitted as closed.
         stored = spark.read.parquet(version("days", batch_id))
         mark_now = spark.read.parquet(version("mark", batch_id)).select(F.max("watermark")).scalar()
-        day_end = F.unix_timestamp(F.date_add("day", 1).cast("timestamp"))
+        day_end = (F.unix_date("day") + 1).cast("long") * 86_400
         closed_now = day_end <= mark_now - 86_400
         closed_before = F.coalesce(day_end <= prev_mark - 86_400, F.lit(False))
         (stored.filter(closed_now & ~closed_before)

@@ -9,6 +9,7 @@ from reelvox.sources.tables import Tables
 from tests.conftest import data_dir
 
 SF = "sf0.01"
+LARGE = "sf0.1"  # estimates of middling groups only go wrong where there are many
 
 
 def test_distinct_reviews_per_category_within_five_percent(spark):
@@ -23,8 +24,8 @@ def test_distinct_reviews_per_category_within_five_percent(spark):
 
 
 def test_distinct_raters_within_five_percent(spark):
-    approx = jobs.approx_distinct_raters_per_movie(spark, data_dir(SF)).toPandas()
-    valid = valid_ratings(Tables(spark, data_dir(SF)).ratings)
+    approx = jobs.approx_distinct_raters_per_movie(spark, data_dir(LARGE)).toPandas()
+    valid = valid_ratings(Tables(spark, data_dir(LARGE)).ratings)
     truth = (valid.groupBy("movie_id").agg(F.count("rating").alias("n"),
                                            F.count_distinct("user_id").alias("users")).toPandas())
     merged = truth.merge(approx, on="movie_id")

@@ -9,12 +9,13 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from reelvox.operators.joins import salted_join
 from reelvox.plans import models as M
 from reelvox.plans import similarity as S
 from reelvox.plans import text_models as X
 from reelvox.plans.rating_quality import current_user_ratings
 from reelvox.plans.ratings import valid_ratings
-from reelvox.sources.tables import Tables
+from reelvox.sources.tables import HOTEL_REVIEWS, MOVIES, RATINGS, USERS, Tables
 from tests.conftest import data_dir
 from tests.fixtures import tables
 
@@ -140,3 +141,48 @@ def test_taste_segments_cover_users_with_tagged_ratings(spark):
     assert out.user_id.is_unique
     assert out.segment.between(0, 2).all()
     assert ((out.top_share > 0) & (out.top_share <= 1)).all()
+
+
+def test_every_genre_keeps_its_share(spark):
+    genres = [f"g{i}" for i in range(70)]
+    movies = spark.createDataFrame([(i, f"m{i}", g) for i, g in enumerate(genres)], MOVIES)
+    ratings = spark.createDataFrame([(1, i, "4", 0, "f") for i in range(70)] + [(2, 69, "3", 0, "f")] * 3
+                                    + [(2, 0, "3", 0, "f")], RATINGS)
+    users = spark.createDataFrame([(1, "F", 20, "1", "1"), (2, "M", 30, "1", "1")], USERS)
+    got = {r.user_id: sorted(r.shares.toArray()) for r in M.genre_shares(ratings, movies, users).collect()}
+    np.testing.assert_allclose(got[1], [1 / 70] * 70)
+    np.testing.assert_allclose(got[2], [0.0] * 68 + [0.25, 0.75])
+
+
+def test_one_hot_movie_is_spread_over_tasks(spark):
+    # One movie has all ratings; its rows must not meet in one task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tags = spark.createDataFrame([(1, "Drama")], "movie_id long, genre string")
+        ratings = spark.range(3200).selectExpr("id user_id", "1L movie_id")
+        spread = salted_join(ratings, tags, "movie_id", salt=F.xxhash64("user_id"))
+        per_task = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(per_task) == 3200 and max(per_task) < 3200 / 2
+
+
+def test_words_seen_once_reach_the_models(spark):
+    # Made-up reviews: each of these words stands in one review only.
+    rows = [(1, "tuyệt", "C", "A", "positive"), (2, "tệ", "C", "A", "negative"), (3, "ồn", "C", "A", "negative"),
+            (5, "tuyệt", "C", "A", "positive"), (10, "tệ", "C", "A", "negative"), (15, "123", "C", "A", "negative")]
+    reviews = spark.createDataFrame(rows, HOTEL_REVIEWS)
+    weights = {r.word: r.weight for r in X.word_weights(X.polar_opinions(reviews).filter("review_id < 5")).collect()}
+    # 3 distinct words; 1 positive and 2 negative ones, each count raised by one.
+    assert weights["tuyệt"] == pytest.approx(np.log((2 / 4) / (1 / 5)))
+    assert weights["tệ"] == weights["ồn"] == pytest.approx(np.log((1 / 4) / (2 / 5)))
+    assert weights[None] == pytest.approx(np.log(2 / 3))
+    labels = {r.review_id: r.predicted for r in X.sentiment_classifier(reviews).collect()}
+    assert labels == {5: "positive", 10: "negative", 15: "negative"}
+    stop = spark.createDataFrame([("ồn",)], "word string")
+    topics = {r.review_id: r.topic_mixture for r in X.review_topic_model(reviews, stop, k=2, max_iter=2).collect()}
+    assert {i for i, mixture in topics.items() if mixture is None} == {3, 15}
