@@ -8,8 +8,8 @@ document with a smaller doc_id is removed.
 2. Compile: the first documents hand over the text of those windows, joined to passages.
    Every part of the corpus gets the passages that recur in it, cut into seven-word phrases,
    as an automaton of its own. Each window of a passage holds one whole phrase.
-3. Locate: the documents of a part stream through its automaton. A phrase found is followed
-   in both directions, word by word, so a collision of short hashes removes nothing.
+3. Locate: the documents of a part stream through its automaton. The words around each
+   phrase found are compared in full, so a collision of short hashes removes nothing.
 
 So each document meets one automaton, and the size of a bucket, a part and its automaton
 stays the same however large the corpus is.  A window that is frequent within one batch is
@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from reelvox.llm.common import mix, words
 
 WINDOW, PHRASE = 13, 7
+REACH = WINDOW - PHRASE  # how far a window can go beyond a phrase in it
+MATCHES = 1 << 16
 BUCKET_CHARS, PART_CHARS = 16 << 20, 12 << 20
 FREQUENT, EVERYWHERE = 64, -1
 
@@ -105,12 +107,15 @@ def _recurring(docs: DataFrame, buckets: int) -> DataFrame:
 def _passages(docs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
     """(part, owner, passage): the text of the recurring windows, neighbours joined."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
         for batch in batches:
             out = []
             for part, owner, text, wanted in batch.itertuples(index=False):
-                starts, ends, hashes = words(text)
-                bucket, short = _short(window_hashes(hashes), buckets)
-                keys, place = np.unique(bucket << 32 | short.astype(np.int64), return_index=True)
+                if text != last:  # a document follows itself, once for each part that wants passages of it
+                    starts, ends, hashes = words(text)
+                    bucket, short = _short(window_hashes(hashes), buckets)
+                    keys, place = np.unique(bucket << 32 | short.astype(np.int64), return_index=True)
+                    last = text
                 at = np.sort(place[np.isin(keys, wanted)])  # a window that repeats in its owner counts once
                 for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
                     if len(run):
@@ -137,18 +142,23 @@ class Automaton:
     """The passages of one part of the corpus, found in documents by their phrases."""
 
     def __init__(self):
-        self.passages: list[tuple[int, np.ndarray]] = []
-        self.phrases: dict[str, list] = {}
+        # All passages one after another, with gaps that equal no word.
+        gap = np.zeros(REACH, np.uint64)
+        self.words, self.owners, self.size = [gap], [gap.astype(np.int64)], REACH
+        self.phrases: dict[str, list[int]] = {}
         self.search = None
 
     def add(self, owner: int, passage: bytes) -> None:
         hashes = words(passage)[2]
         letters = _letters(hashes)
         for at in range(0, len(hashes) - PHRASE + 1, PHRASE):
-            self.phrases.setdefault(letters[4 * at:4 * (at + PHRASE)], []).append((len(self.passages), at))
-        self.passages.append((owner, hashes))
+            self.phrases.setdefault(letters[4 * at:4 * (at + PHRASE)], []).append(self.size + at)
+        self.words += [hashes, np.zeros(REACH, np.uint64)]
+        self.owners.append(np.full(len(hashes) + REACH, owner, np.int64))
+        self.size += len(hashes) + REACH
 
     def compile(self) -> None:
+        self.words, self.owners = np.concatenate(self.words), np.concatenate(self.owners)
         self.search = ahocorasick.Automaton()
         for phrase, places in self.phrases.items():
             self.search.add_word(phrase, places)
@@ -156,25 +166,37 @@ class Automaton:
 
     def covered(self, doc_id: int, hashes: np.ndarray) -> np.ndarray:
         """Which words lie in a window that an earlier document has."""
-        mask = np.zeros(len(hashes), bool)
-        if not self.phrases or len(hashes) < WINDOW:
-            return mask
-        followed: dict[tuple, int] = {}
-        for end, places in self.search.iter(_letters(hashes)):
-            start = end // 4 - PHRASE + 1
-            for number, at in places:
-                owner, passage = self.passages[number]
-                if owner >= doc_id or followed.get((number, start - at), -1) > start:
-                    continue
-                back, ahead = min(start, at), min(len(hashes) - start, len(passage) - at)
-                differ = np.flatnonzero(hashes[start - back:start] != passage[at - back:at])
-                first = start - back + (differ[-1] + 1 if len(differ) else 0)
-                differ = np.flatnonzero(hashes[start:start + ahead] != passage[at:at + ahead])
-                last = start + (differ[0] if len(differ) else ahead)
-                followed[number, start - at] = max(last, start + 1)
-                if last - first >= WINDOW:
-                    mask[first:last] = True
-        return mask
+        changes = np.zeros(len(hashes) + 1, np.int64)
+        if self.phrases and len(hashes) >= WINDOW:
+            edge = np.ones(REACH, np.uint64)
+            padded = np.concatenate((edge, hashes, edge))
+            starts, places = [], []
+            for end, found in self.search.iter(_letters(hashes)):
+                places += found
+                starts += [end // 4 - PHRASE + 1] * len(found)
+                if len(places) >= MATCHES:
+                    self._follow(doc_id, padded, starts, places, changes)
+                    starts, places = [], []
+            if places:
+                self._follow(doc_id, padded, starts, places, changes)
+        return np.cumsum(changes[:-1]) > 0
+
+    def _follow(self, doc_id: int, padded: np.ndarray, starts: list[int], places: list[int], changes: np.ndarray) -> None:
+        """Mark where the windows around phrases begin and end.
+
+        A longer match goes on in the next phrase, which is found as well, so looking
+        as far as a window can reach beyond a phrase is enough.
+        """
+        start, place = np.array(starts), np.array(places)
+        earlier = self.owners[place] < doc_id
+        start, place = start[earlier], place[earlier]
+        span = np.arange(-REACH, PHRASE + REACH)
+        same = padded[start[:, None] + REACH + span] == self.words[place[:, None] + span]
+        back = np.logical_and.accumulate(same[:, :REACH][:, ::-1], axis=1).sum(1)
+        ahead = np.logical_and.accumulate(same[:, REACH:], axis=1).sum(1)
+        whole = back + ahead >= WINDOW
+        np.add.at(changes, (start - back)[whole], 1)
+        np.add.at(changes, (start + ahead)[whole], -1)
 
 
 def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> bytes:
