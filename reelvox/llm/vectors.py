@@ -9,6 +9,9 @@ For order by inner product, directions are compared, with lengths brought in by
 coordinate that gives all vectors the same length.  Vectors that are null, zero, of another
 dimension than most, or with null or non-finite components take no part.  Ties go to the
 smaller vec_id; of rows that repeat a vec_id one is kept per distinct vector.
+
+A distinct vector is indexed once, with the smallest vec_ids that hold it, so that copies
+neither crowd out other vectors nor each other.
 """
 
 from __future__ import annotations
@@ -19,11 +22,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelvox.llm.common import store, store_table
 
 ORDER = 64  # pivots kept of each vector's order
-POSTED = "id long, vector array<double>, order array<short>"
 
 
 def valid_vectors(table: DataFrame) -> DataFrame:
@@ -36,9 +39,18 @@ def valid_vectors(table: DataFrame) -> DataFrame:
     return sized.where(F.size("vector") == (common["n"] if common else 0))
 
 
+def distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """(id, ids, vector, length): every vector once, with the ``most`` smallest ids that hold it and the first of them."""
+    # Ranks are cut off before the shuffle as well, so a vector with many copies fills no task.
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first = vectors.select("id", "vector", "length").dropDuplicates(["id", "vector"]).withColumn("place", place).where(F.col("place") <= most)
+    return (first.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"), F.max("length").alias("length"))
+            .select(F.col("ids")[0].alias("id"), "ids", "vector", "length"))
+
+
 def _pivots(vectors: DataFrame, count: int, longest: float) -> np.ndarray:
     """A hash-ordered sample of distinct vectors, in the lengthened space."""
-    rows = (vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(count).toPandas())
+    rows = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(count).toPandas()
     return _lengthened(np.stack(rows["vector"].to_numpy()), longest)
 
 
@@ -57,9 +69,9 @@ def _orders(vectors: DataFrame, pivots: np.ndarray, longest: float | None) -> Da
             x = np.stack(batch["vector"].to_numpy())
             near = _lengthened(x, longest) @ pivots.T if longest else x @ pivots[:, :-1].T
             best = np.argsort(-near, axis=1, kind="stable")[:, :ORDER].astype(np.int16)
-            yield pd.DataFrame({"id": batch["id"], "vector": batch["vector"], "order": list(best)})
+            yield batch.assign(order=list(best))
 
-    return vectors.select("id", "vector").mapInPandas(order, POSTED)
+    return vectors.mapInPandas(order, T.StructType([*vectors.schema, T.StructField("order", T.ArrayType(T.ShortType()))]))
 
 
 def _footrule(query: np.ndarray, orders: np.ndarray, pivots: int) -> np.ndarray:
@@ -81,8 +93,8 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 128
     clusters, the hardest case: clustered ones need fewer visits. Files beyond ``group`` rows
     are split, on either side. Queries that find fewer than they should visit all files.
     """
-    vectors = valid_vectors(table)
-    known = vectors.agg(F.count("*"), F.max("length")).first()
+    vectors = store_table(distinct_vectors(valid_vectors(table), k + 1), "distinct-vectors")
+    known = vectors.agg(F.sum(F.size("ids")), F.max("length")).first()
     total, longest = known[0], known[1] or 1.0
     spark = table.sparkSession
     result = "query_id long, vec_id long, score double"
@@ -90,8 +102,9 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 128
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     points = _pivots(vectors, pivots, longest)
     files = len(points)
-    posted = store_table(_orders(vectors, points, longest), "vector-index")
-    asked = store_table(_orders(valid_vectors(queries), points, None), "vector-queries")
+    posted = store_table(_orders(vectors.select("id", "ids", "vector"), points, longest), "vector-index")
+    asking = valid_vectors(queries).select("id", F.array("id").alias("ids"), "vector")
+    asked = store_table(_orders(asking, points, None), "vector-queries")
 
     def spread(rows: DataFrame, first: int) -> DataFrame:
         chosen = F.slice("order", 1, first) if first < files else F.sequence(F.lit(0), F.lit(files - 1))
@@ -104,16 +117,24 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 128
     def compare(key: tuple, found: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if not len(found) or not len(asking):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, x, orders = found["id"].to_numpy(), np.stack(found["vector"]), np.stack(found["order"])
+        x, orders = np.stack(found["vector"]), np.stack(found["order"])
+        ids, first = found["ids"].to_numpy(), found["id"].to_numpy()
+        copied = np.array([len(held) > 1 for held in ids])
+        second = np.array([held[min(1, len(held) - 1)] for held in ids])
         keep, out = max(5 * k, int(len(ids) * rerank)), []
         for query, vector, order in zip(asking["id"], asking["vector"], asking["order"]):
             pick = np.arange(len(ids))
             if len(pick) > keep:
                 pick = np.argpartition(_footrule(order, orders, files), keep)[:keep]
-            pick = pick[ids[pick] != query]
+            pick = pick[(first[pick] != query) | copied[pick]]
             score = x[pick] @ vector
-            best = np.lexsort((ids[pick], -score))[:k]
-            out.append((np.full(len(best), query), ids[pick][best], score[best]))
+            # The k best vectors by their smallest id other than the query's hold the k best ids.
+            best = np.lexsort((np.where(first[pick] == query, second[pick], first[pick]), -score))[:k]
+            held = np.concatenate([np.zeros(0, np.int64), *ids[pick[best]]])
+            score = np.repeat(score[best], [len(i) for i in ids[pick[best]]])[held != query]
+            held = held[held != query]
+            best = np.lexsort((held, -score))[:k]
+            out.append((np.full(len(best), query), held[best], score[best]))
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     def search(asking: DataFrame, visited: int) -> DataFrame:
@@ -124,7 +145,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 128
         deal = lambda rows, own, other, mine, theirs: (
             rows.join(F.broadcast(sizes), "file").withColumn(mine, F.pmod(F.xxhash64("id"), own))
             .withColumn(theirs, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-            .select("id", "vector", "order", *[F.col(c).alias(c) for c in group_by]).groupBy(*group_by))
+            .select("id", "ids", "vector", "order", *[F.col(c).alias(c) for c in group_by]).groupBy(*group_by))
         left = deal(found, "parts", "query_parts", "part", "query_part")
         right = deal(seeking, "query_parts", "parts", "query_part", "part")
         best = left.cogroup(right).applyInPandas(compare, result)

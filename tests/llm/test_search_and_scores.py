@@ -47,6 +47,19 @@ def test_nearest_vectors_recall(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_nearest_among_many_copies(spark):
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(12_000, 32))
+    copies = sorted(draw.permutation(12_000)[:4000].tolist())
+    x[copies] = x[copies[0]]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vectors.nearest(table, table.where(f"vec_id in ({copies[3]}, {copies[-1]})")).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    for query in (copies[3], copies[-1]):
+        assert [found[query][i] for i in range(1, 21)] == [i for i in copies if i != query][:20]
+
+
 def test_nearest_with_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 2.0]), (4, None), (5, [0.0, 0.0]), (6, [None, 1.0]),
             (7, [float("nan"), 1.0]), (8, [3.0]), (9, [1.0, 0.0])]
