@@ -3,13 +3,13 @@
 A window is 13 consecutive words.  Every word covered by a window that also stands in a
 document with a smaller doc_id is removed.
 
-1. Confirm: short hashes of all windows are dealt to buckets; a bucket finds which windows
+1. Confirm: 64-bit hashes of all windows are dealt to buckets; a bucket finds which windows
    recur, the first document that has each, and the parts of the corpus they recur in.
 2. Compile: the first documents hand over the text of those windows, joined to passages.
    Every part of the corpus gets the passages that recur in it, cut into seven-word phrases,
    as an automaton of its own. Each window of a passage holds one whole phrase.
 3. Locate: the documents of a part stream through its automaton. The words around each
-   phrase found are compared in full, so a collision of short hashes removes nothing.
+   phrase found are compared in full, so a collision of hashes removes nothing.
 
 So each document meets one automaton, and the size of a bucket, a part and its automaton
 stays the same however large the corpus is.  A window that is frequent within one batch is
@@ -49,13 +49,8 @@ def window_hashes(hashes: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
-def _short(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and 32-bit hash within it."""
-    return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32)
-
-
 def _recurring(docs: DataFrame, buckets: int) -> DataFrame:
-    """(owner, part, bucket, hash): windows of document ``owner`` that recur in ``part`` of the corpus."""
+    """(owner, part, hash): windows of document ``owner`` that recur in ``part`` of the corpus."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values("doc_id")
@@ -70,7 +65,7 @@ def _recurring(docs: DataFrame, buckets: int) -> DataFrame:
             stands = np.zeros(len(every), bool)
             stands[order[first]] = True
             for everywhere, use in ((False, ~frequent), (True, frequent & stands)):
-                bucket, short = _short(every[use], buckets)
+                bucket = ((every[use] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 ends = np.cumsum(np.bincount(bucket, minlength=buckets))
                 for b, pick in enumerate(np.split(order, ends[:-1])):
@@ -78,7 +73,7 @@ def _recurring(docs: DataFrame, buckets: int) -> DataFrame:
                         held = np.bincount(row[use][pick], minlength=len(batch))
                         some = held > 0
                         yield pd.DataFrame({
-                            "bucket": [b], "everywhere": [everywhere], "hashes": [short[pick].tobytes()],
+                            "bucket": [b], "everywhere": [everywhere], "hashes": [every[use][pick].tobytes()],
                             "ids": [batch["doc_id"].to_numpy(np.int64)[some].tobytes()],
                             "parts": [batch["part"].to_numpy(np.int32)[some].tobytes()],
                             "counts": [held[some].astype(np.int32).tobytes()]})
@@ -87,24 +82,23 @@ def _recurring(docs: DataFrame, buckets: int) -> DataFrame:
         hashes, ids, parts = [], [], []
         for r in rows.itertuples(index=False):
             counts = np.frombuffer(r.counts, np.int32)
-            hashes.append(np.frombuffer(r.hashes, np.uint32))
+            hashes.append(np.frombuffer(r.hashes, np.int64))
             ids.append(np.repeat(np.frombuffer(r.ids, np.int64), counts))
             part = np.repeat(np.frombuffer(r.parts, np.int32), counts)
             parts.append(np.full_like(part, EVERYWHERE) if r.everywhere else part)
         hashes, ids, parts = map(np.concatenate, (hashes, ids, parts))
         order = np.lexsort((ids, hashes))
         hashes, ids, parts = hashes[order], ids[order], parts[order]
-        first = np.flatnonzero(np.diff(hashes.astype(np.int64), prepend=-1))
+        first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
         owner = np.repeat(ids[first], np.diff(np.append(first, len(ids))))
         later = (ids > owner) | (parts == EVERYWHERE)
-        return pd.DataFrame({"owner": owner[later], "part": parts[later], "bucket": rows["bucket"].iloc[0],
-                             "hash": hashes[later].astype(np.int64)}).drop_duplicates()
+        return pd.DataFrame({"owner": owner[later], "part": parts[later], "hash": hashes[later]}).drop_duplicates()
 
     dealt = docs.mapInPandas(deal, "bucket int, everywhere boolean, hashes binary, ids binary, parts binary, counts binary")
-    return dealt.groupBy("bucket").applyInPandas(recur, "owner long, part int, bucket int, hash long")
+    return dealt.groupBy("bucket").applyInPandas(recur, "owner long, part int, hash long")
 
 
-def _passages(docs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
+def _passages(docs: DataFrame, recurring: DataFrame) -> DataFrame:
     """(part, owner, passage): the text of the recurring windows, neighbours joined."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -113,8 +107,7 @@ def _passages(docs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
             for part, owner, text, wanted in batch.itertuples(index=False):
                 if text != last:  # a document follows itself, once for each part that wants passages of it
                     starts, ends, hashes = words(text)
-                    bucket, short = _short(window_hashes(hashes), buckets)
-                    keys, place = np.unique(bucket << 32 | short.astype(np.int64), return_index=True)
+                    keys, place = np.unique(window_hashes(hashes).view(np.int64), return_index=True)
                     last = text
                 at = np.sort(place[np.isin(keys, wanted)])  # a window that repeats in its owner counts once
                 for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
@@ -122,8 +115,7 @@ def _passages(docs: DataFrame, recurring: DataFrame, buckets: int) -> DataFrame:
                         out.append((part, owner, text[starts[run[0]]:ends[run[-1] + WINDOW - 1]]))
             yield pd.DataFrame(out, columns=["part", "owner", "passage"])
 
-    key = F.shiftleft(F.col("bucket").cast("long"), 32).bitwiseOR(F.col("hash"))
-    wanted = recurring.repartition("owner").groupBy("owner", "part").agg(F.collect_list(key).alias("wanted"))
+    wanted = recurring.repartition("owner").groupBy("owner", "part").agg(F.collect_list("hash").alias("wanted"))
     return (wanted.join(docs.select(F.col("doc_id").alias("owner"), "text"), "owner")
             .select("part", "owner", "text", "wanted").mapInPandas(cut, "part int, owner long, passage binary"))
 
@@ -217,7 +209,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     buckets, parts = size // BUCKET_CHARS + 1, size // PART_CHARS + 1
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"), part.alias("part"))
-    passages = _passages(texts, _recurring(texts, buckets), buckets)
+    passages = _passages(texts, _recurring(texts, buckets))
     where = F.when(F.col("part") == EVERYWHERE, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array("part"))
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
     rows = docs.select(F.coalesce(part, F.lit(0)).alias("part"), F.lit(True).alias("is_doc"), F.col("doc_id").alias("id"),

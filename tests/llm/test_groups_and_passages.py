@@ -92,6 +92,17 @@ def test_passages_frequent_within_a_batch(spark):
     assert all(got[i].split() == [f"own{i}", f"tail{i}"] for i in range(1, 300))
 
 
+def test_passages_whose_hashes_agree_in_half_their_bits(spark):
+    rest = " ".join(f"word{i}" for i in range(12))
+    first, second = f"start150129 {rest}", f"start256408 {rest}"
+    a, b = (int(passages.window_hashes(passages.words(text.encode())[2])[0]) for text in (first, second))
+    assert a != b and a % 2 ** 32 == b % 2 ** 32
+    rows = [(1, first), (2, f"{second} two"), (3, f"{second} three")]
+    cut = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    # All three share the last twelve words, one too few for a window.
+    assert dict(cut.collect()) == {**dict(rows[:2]), 3: "three"}
+
+
 def test_mix_reaches_targets_and_keeps_columns(spark):
     rows = [(i, "a b c d", s, "mine", 0) for s, n in (("x", 4000), ("y", 4000), (None, 100)) for i in range(n)]
     docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("part", "_size")
