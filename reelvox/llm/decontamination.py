@@ -5,7 +5,8 @@ of their five-word shingles (shared occurrences over all occurrences) is at leas
 
 Such a window shares most shingles with the item, so looking up every few words' shingle
 finds it, and only windows aligned with a shared shingle, or off by up to ``slack`` words,
-are built.  Their SimHashes are matched with those of the
+are built.  A window that would reach past an end of the text is moved inside it, and a text
+shorter than the item is one window.  Their SimHashes are matched with those of the
 items of the same size through blocks of bits: fingerprints within ``radius`` bits agree in
 at least one of radius + 1 blocks.  What is within the radius is compared exactly.
 
@@ -15,6 +16,8 @@ few words are common speech.  Rows that share a doc_id are judged together.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,8 @@ def _shingles(words: Column, size: int, step: int = 1) -> Column:
 def widest_step(fewest: int, threshold: float) -> int:
     """How far apart a document's shingles may be looked up without losing a window.
 
-    A window of m shingles at the threshold t misses at most m (1 - t) / (1 + t) of its item.
+    A window of m shingles at the threshold t has at most m (1 - t) / (1 + t) that its item,
+    of as many shingles or more, lacks.
     With more looked-up shingles than that in every window, at least one is shared.
     """
     missed = lambda m: int(m * (1 - threshold) / (1 + threshold) + 1e-9)
@@ -77,17 +81,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshol
     posted = store(items.select("n", F.posexplode("item_hashes").alias("offset", "hash")).distinct())
     worded = docs.select("doc_id", split_words(F.coalesce("text", F.lit(""))).alias("_words"))
     fewest = items.agg(F.min(F.size("item_hashes"))).first()[0] or 1
-    step = widest_step(fewest, threshold)
+    # A text shorter than the item can match with this share of the item's shingles.
+    step = widest_step(ceil(threshold * fewest - 1e-9), threshold)
     # Where documents and items share a shingle, and the windows that this aligns.
     shared = worded.select("doc_id", F.posexplode(_shingles(F.col("_words"), shingle, step)).alias("nth", "hash"))
     aligned = shared.join(_small(posted), "hash").select("doc_id", "n", (F.col("nth") * step - F.col("offset")).alias("start")).distinct()
     near = F.sequence(F.col("start") - slack, F.col("start") + slack)
-    starts = store(aligned.select("doc_id", "n", F.explode(near).alias("start")).where("start >= 0")
+    starts = store(aligned.select("doc_id", "n", F.explode(near).alias("start"))
                    .groupBy("doc_id").agg(F.collect_set(F.struct("n", "start")).alias("_windows"))
                    .withColumnRenamed("doc_id", "_id"))
+    inside = lambda w: F.struct(w["n"].alias("n"), F.greatest(
+        F.lit(0), F.least(w["start"], F.size("_words") - w["n"])).alias("start"))
+    enough = F.size("_words") - shingle + 1 >= threshold * (F.col("n") - shingle + 1) - 1e-9
     windows = store(
         worded.join(_small(starts), F.col("doc_id").eqNullSafe(F.col("_id")))
-        .select("doc_id", "_words", F.inline("_windows")).where("start + n <= size(_words)")
+        .select("doc_id", "_words", F.inline(F.array_distinct(F.transform("_windows", inside)))).where(enough)
         .select("doc_id", "n", "start", _shingles(F.slice("_words", F.col("start") + 1, F.col("n")), shingle).alias("hashes"))
         .withColumn("print", simhash(F.col("hashes"))))
     cut = lambda table, column: table.select("*", F.posexplode(F.array(*_bits(F.col(column), radius))).alias("block", "bits"))

@@ -103,6 +103,17 @@ def test_benchmark_passages_found_and_clean_texts_left(spark):
     assert decontamination.remove_leaks(docs, bench.limit(0)).count() == len(texts)
 
 
+def test_benchmark_passages_cut_off_by_the_ends_of_a_text(spark):
+    item, other = [f"t{i}" for i in range(60)], [f"u{i}" for i in range(40)]
+    short = [f"s{i}" for i in range(14)]
+    texts = {1: item[:30] + item[31:], 2: item[3:] + other, 3: other + item[:-3], 4: item[2:-2], 5: item[20:] + other,
+             6: item[:40], 7: short[2:], 8: short[:-2], 9: short[3:], 10: item[:3]}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(short))], "item_id long, text string")
+    got = {r.doc_id: (r.item_id, r.start, round(r.similarity, 2)) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert got == {1: (0, 0, 0.85), 2: (0, 0, 0.9), 3: (0, 37, 0.9), 4: (0, 0, 0.93), 7: (1, 0, 0.8), 8: (1, 0, 0.8)}
+
+
 def test_captures_meet_the_list_of_their_time(spark):
     day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
     entries = [("Bad.com", True, day(2)), ("bad.com", False, day(5)), ("x.bad.com", True, day(4)), (None, True, day(0))]
