@@ -1,8 +1,9 @@
 """License notices in documents, by phrases and by similarity to notice templates.
 
 Phrases are found wherever their words stand consecutively.  Templates are found by an exact
-set-similarity join of text blocks (sentences and lines) with the templates: a block matches
-if it holds at least the share ``threshold`` of a template's distinct words.
+set-similarity join of text blocks with the templates: a block matches if it holds at least
+the share ``threshold`` of a template's distinct words.  Blocks are the sentences within each
+line, and also the sentences of each paragraph, since license files wrap notices over lines.
 
 Template words are ordered by their frequency in all documents, rarest first.  A template of
 n words that needs m of them must share one of its first n - m + 1 words with the block
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 BLOCK_END = r"\n+|(?<=[.!?])[ \t\r]+"
+WRAPPED_END = r"\n[ \t\r]*\n|(?<=[.!?])[ \t\r\n]+"
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -82,7 +84,7 @@ def _matches(text: Column, templates: list[dict], rare: list[str]) -> Column:
         F.array(*map(F.lit, t["words"])).alias("words"),
         F.array(*map(F.lit, t["words"][:len(t["words"]) - t["need"] + 1])).alias("prefix")) for t in templates])
     shortest = min(t["need"] for t in templates)
-    blocks = F.filter(F.transform(F.split(text, BLOCK_END), split_words),
+    blocks = F.filter(F.transform(F.array_union(F.split(text, BLOCK_END), F.split(text, WRAPPED_END)), split_words),
                       lambda b: (F.size(b) >= shortest) & F.exists(b, lambda w: w.isin(rare)))
 
     def compare(block: Column) -> Column:

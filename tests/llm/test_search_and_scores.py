@@ -87,6 +87,17 @@ def test_license_phrases_by_words(spark):
     assert got[9].labels == "mit" and got[9].score == 1.0 and got[2].labels == ""
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:\n\n1. Redistributions")
+    mit = ("Permission is hereby granted, free of charge, to any person\r\nobtaining a copy of this software "
+           "and\r\nassociated documentation files (the \"Software\"), to deal")
+    texts = [bsd, f"Copyright\n\n{mit}", bsd.replace("\n", "\n\n"), "All rights\nreserved", "All of it.\nRights reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan(docs).collect()}
+    assert got == {0: ("bsd", 1.0), 1: ("mit", 1.0), 2: ("", 0.0), 3: ("all-rights-reserved", 1.0), 4: ("", 0.0)}
+
+
 def test_benchmark_passages_found_and_clean_texts_left(spark):
     draw = random.Random(1)
     line = lambda n: " ".join(f"t{draw.randrange(5000)}" for _ in range(n))
