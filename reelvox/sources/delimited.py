@@ -109,13 +109,21 @@ def write_rating_files(ratings: DataFrame, root: str, mode: str = "overwrite") -
     lines.write.mode(mode).partitionBy("file").text(root, lineSep=CRLF)
 
 
-def read_rating_files(spark: SparkSession, root: str) -> DataFrame:
-    """All rating files below ``root`` as one table of text fields plus the source file name.
+def read_rating_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """All rating files in ``root`` as one table of text fields plus the source file name.
 
+    ``root`` is a folder of plain files, one or several such files, or a folder
+    written by ``write_rating_files``.
     Each line is split at every comma and the first four fields are used, so a
     rating written as '4,5' reads as rating '4' and ts '5'.
     """
-    raw = spark.read.schema("value STRING, file STRING").text(root)
+    raw = spark.read.text(root)
+    if "file" in raw.columns:  # named by folders; read again so that the names stay text
+        raw = spark.read.schema("value STRING, file STRING").text(root)
+    else:
+        # The name comes URL-encoded, but for plus signs.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        raw = raw.select("value", name.alias("file"))
     parts = _fields("value", ",")
     return raw.select(
         *[F.coalesce(strip_edges(F.get(parts, i)), F.lit("")).alias(name)

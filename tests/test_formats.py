@@ -118,3 +118,14 @@ def test_reports_from_text_files_match_the_tables(spark, folder):
     from_tables = P.movie_rating_lines(ratings, movies)
     assert from_text.exceptAll(from_tables).count() == 0
     assert from_tables.exceptAll(from_text).count() == 0
+
+
+def test_plain_rating_files(spark, tmp_path):
+    (tmp_path / "ratings_1.txt").write_text("1, 10, 4.0, 100\r\n2, 10, 3.5, 200")
+    (tmp_path / "ratings 2+3.txt").write_text("1, 11, 5.0, 300\n")
+    first, second = ("1", "10", "4.0", "100", "ratings_1.txt"), ("2", "10", "3.5", "200", "ratings_1.txt")
+    third = ("1", "11", "5.0", "300", "ratings 2+3.txt")
+    rows = lambda paths: sorted(map(tuple, D.read_rating_files(spark, paths).collect()))
+    assert rows(str(tmp_path)) == sorted([first, second, third])
+    assert rows(str(tmp_path / "ratings_1.txt")) == [first, second]
+    assert rows([str(tmp_path / name) for name in ("ratings_1.txt", "ratings 2+3.txt")]) == sorted([first, second, third])
