@@ -1,13 +1,14 @@
 """Score documents by masked pseudo-likelihood with a bidirectional window network.
 
-The network predicts every word from the two words before and the two after it.  Words are
-hashed to a fixed number of ids, and ids of similar frequency form classes of about equal
-mass; the network predicts the class, and the corpus frequency decides within the class.  A
+The network predicts every word from the two words before and the two after it.  Words of
+similar frequency form classes of about equal mass; the network predicts the class, and the
+word's own frequency in the corpus decides within the class, whatever its neighbours.  A
 document's score is the sum of the logarithms of these conditional probabilities.
 
 Counts and training cover every word of every document.  Each partition trains its own copy
-of the network from a common start, and the copies are averaged, weighted by words; only
-the network and the counts, both of fixed size, come to the driver.
+of the network from a common start, and the copies are averaged, weighted by words.  The
+vocabulary stays in a Spark table that grows with the corpus, told apart by 64-bit hashes;
+chunks of documents are joined with the part of it that they use.
 
 Null and empty texts have no words, a sum of 0 and no mean.  Rows that repeat a doc_id are
 scored one by one.
@@ -23,9 +24,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelvox.llm.common import words
+from reelvox.llm.common import store, store_table, words
 
-IDS, CLASSES, HIDDEN = 1 << 16, 64, 16
+CLASSES, HIDDEN = 64, 16
+CHUNK_CHARS = 2 << 20
 AROUND = (-2, -1, 1, 2)
 STEP = 4096
 
@@ -37,48 +39,75 @@ class Network(NamedTuple):
     prior: np.ndarray
 
 
-def new_network() -> Network:
+def new_network(sizes: np.ndarray) -> Network:
+    """A network that expects each class by its share of the words, whatever stands around."""
     draw = np.random.default_rng(0)
     return Network(draw.normal(0, 0.3, (len(AROUND), CLASSES + 1, HIDDEN)).astype(np.float32),
                    np.zeros(HIDDEN, np.float32), draw.normal(0, 0.3, (HIDDEN, CLASSES)).astype(np.float32),
-                   np.zeros(CLASSES, np.float32))
-
-
-def word_ids(text: bytes | None) -> np.ndarray:
-    return (words((text or b"").lower())[2] >> np.uint64(48)).astype(np.int64)
-
-
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of every word id over all documents."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(IDS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(word_ids(text), minlength=IDS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"id": used, "n": total[used]})
-
-    rows = docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "id long, n long")
-    sums = rows.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(IDS, np.int64)
-    counts[sums["id"].to_numpy(int)] = sums["n"]
-    return counts
-
-
-def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every id, and the log-probability of the id within its class."""
-    weight = counts + 1.0  # unseen ids keep a chance
-    order = np.argsort(-weight, kind="stable")
-    middle = weight[order].cumsum() - weight[order] / 2
-    of = np.empty(IDS, np.int64)
-    of[order] = np.minimum(middle * CLASSES / weight.sum(), CLASSES - 1)
-    return of, np.log(weight / np.bincount(of, weight, CLASSES)[of])
-
-
-def _sequence(texts: list[np.ndarray], of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                   np.log((sizes + 1) / (sizes.sum() + CLASSES)).astype(np.float32))
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    return words((text or b"").lower())[2].view(np.int64)
+
+
+def vocabulary(found: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(word, class, within) from (word, n), and the sizes of the classes.
+
+    ``within`` is the logarithm of the word's share of its class.
+    """
+    counts = store(found.groupBy("word").agg(F.sum("n").alias("n")))
+    # Words in order of frequency fill the classes; equally frequent ones are spread by their hash.
+    # There are far fewer different counts than words: at most the root of twice the corpus size.
+    steps = counts.groupBy("n").agg((F.count("*") * F.col("n")).alias("mass")).toPandas().sort_values("n", ascending=False)
+    steps["start"] = steps["mass"].cumsum() - steps["mass"]
+    total = int(steps["mass"].sum())
+    steps = found.sparkSession.createDataFrame(steps.astype("int64"), "n long, mass long, start long")
+    share = F.pmod("word", F.lit(1 << 30)) / (1 << 30)
+    place = F.floor((F.col("start") + F.col("mass") * share) * CLASSES / max(total, 1))
+    placed = counts.join(F.broadcast(steps), "n").select("word", "n", F.least(place, F.lit(CLASSES - 1)).cast("int").alias("class"))
+    rows = placed.groupBy("class").agg(F.sum("n").alias("size")).toPandas()
+    sizes = np.zeros(CLASSES)
+    sizes[rows["class"].to_numpy(int)] = rows["size"]
+    size = F.get(F.lit(sizes.tolist()), F.col("class"))
+    return placed.select("word", "class", F.log(F.col("n") / size).alias("within")), sizes
+
+
+def encode(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, n_words, classes, within) and the sizes of the classes.
+
+    ``classes`` has a byte for each word of the document, ``within`` is the sum over its words.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_CHARS + 1)).cast("int")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), chunk.alias("chunk"))
+
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        word, n = np.unique(np.concatenate([word_hashes(t) for t in rows["text"]]), return_counts=True)
+        return pd.DataFrame({"chunk": key[0], "word": word, "n": n})
+
+    def look_up(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("word")
+        word, of, within = (known[c].to_numpy() for c in ("word", "class", "within"))
+        places = [np.searchsorted(word, word_hashes(t)) for t in rows["text"]]
+        return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": [len(p) for p in places],
+                             "classes": [of[p].astype(np.uint8).tobytes() for p in places],
+                             "within": [float(within[p].sum()) for p in places]})
+
+    # A chunk of the corpus asks for each of its words once.
+    found = store_table(texts.groupBy("chunk").applyInPandas(count, "chunk int, word long, n long"), "chunk-words")
+    known, sizes = vocabulary(found)
+    known = found.select("chunk", "word").join(known, "word")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    encoded = store_table(texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(
+        look_up, f"doc_id {kind}, n_words long, classes binary, within double"), "word-classes")
+    return encoded, sizes
+
+
+def _sequence(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Classes of all texts in a row, edges between them, and the places of the words."""
     edge = np.full(2, CLASSES)
-    row = np.concatenate([edge, *(x for ids in texts for x in (of[ids], edge))])
+    row = np.concatenate([edge, *(x for classes in texts for x in (np.frombuffer(classes, np.uint8), edge))])
     return row, np.flatnonzero(row < CLASSES)
 
 
@@ -111,21 +140,19 @@ def train(net: Network, row: np.ndarray, places: np.ndarray, rate: float = 0.5)
             net.context[i][seen[order][first]] -= np.add.reduceat(back[order], first)
 
 
-def fit(docs: DataFrame, of: np.ndarray, start: Network | None = None) -> Network:
-    """Train on all documents, a copy per partition, and average the copies."""
-    start = start or new_network()
-
+def fit(encoded: DataFrame, start: Network) -> Network:
+    """Train on all encoded documents, a copy per partition, and average the copies."""
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net, seen = Network(*(part.copy() for part in start)), 0
         for batch in batches:
-            row, places = _sequence([word_ids(t) for t in batch["text"]], of)
+            row, places = _sequence(batch["classes"])
             train(net, row, places)
             seen += len(places)
         if seen:
             flat = np.concatenate([part.ravel() for part in net]).astype(float)
             yield pd.DataFrame({"i": np.arange(len(flat)), "value": flat * seen, "n": seen})
 
-    copies = docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(learn, "i int, value double, n long")
+    copies = encoded.select("classes").mapInPandas(learn, "i int, value double, n long")
     mean = copies.groupBy("i").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("i")
     if not len(mean):
         return start
@@ -134,28 +161,25 @@ def fit(docs: DataFrame, of: np.ndarray, start: Network | None = None) -> Networ
                      for flat, part in zip(np.split(mean["value"].to_numpy(), ends), start)))
 
 
-def score(docs: DataFrame, net: Network, of: np.ndarray, within: np.ndarray) -> DataFrame:
+def score(encoded: DataFrame, net: Network) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_probability)."""
-    @F.pandas_udf("n_words long, log_likelihood double")
-    def rate(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def rate(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            ids = [word_ids(t) for t in batch]
-            row, places = _sequence(ids, of)
+            row, places = _sequence(batch)
             chances = [np.zeros(0)]
             for start in range(0, len(places), STEP):
                 at = places[start:start + STEP]
                 chances.append(np.log(np.maximum(_forward(net, row, at)[1][np.arange(len(at)), row[at]], 1e-30)))
-            each = np.concatenate(chances) + within[np.concatenate([np.zeros(0, int), *ids])]
-            sizes = np.array([len(x) for x in ids])
-            sums = np.diff(np.concatenate(([0], each.cumsum()))[np.concatenate(([0], sizes.cumsum()))])
-            yield pd.DataFrame({"n_words": sizes, "log_likelihood": sums})
+            ends = np.cumsum([0, *map(len, batch)])
+            yield pd.Series(np.diff(np.concatenate(([0], np.concatenate(chances).cumsum()))[ends]))
 
-    scored = docs.select("doc_id", rate(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
+    scored = encoded.select("doc_id", "n_words", (rate("classes") + F.col("within")).alias("log_likelihood"))
     return scored.withColumn("mean_log_probability",
                              F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Fit the model on ``docs`` and score each of them."""
-    of, within = classes(word_counts(docs))
-    return score(docs, fit(docs, of), of, within)
+    encoded, sizes = encode(docs)
+    return score(encoded, fit(encoded, new_network(sizes)))

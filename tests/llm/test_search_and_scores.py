@@ -6,6 +6,7 @@ import re
 from datetime import datetime, timedelta
 
 import numpy as np
+import xxhash
 
 from reelvox.llm import (decontamination, language_model, licenses, quality, url_filter, vectors, warc)
 from reelvox.llm.common import read
@@ -157,3 +158,13 @@ def test_likelihood_prefers_the_usual_order(spark):
         spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
     assert got[0].mean_log_probability > got[100].mean_log_probability + 0.5
     assert (got[101].n_words, got[101].log_likelihood, got[101].mean_log_probability) == (0, 0.0, None)
+
+
+def test_likelihood_tells_rare_words_from_frequent_ones(spark, monkeypatch):
+    assert xxhash.xxh64_intdigest(b"the") >> 48 == xxhash.xxh64_intdigest(b"junk20284") >> 48
+    rows = [(i, "the cat sat on the mat and the dog lay on the rug " * 20) for i in range(30)] + [(100, "the"), (101, "junk20284")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (2 << 20, 4000):  # one chunk, and many
+        monkeypatch.setattr(language_model, "CHUNK_CHARS", size, raising=False)
+        got = {r.doc_id: r.log_likelihood for r in language_model.score_documents(docs).collect()}
+        assert len(got) == len(rows) and got[101] < got[100] - 2
