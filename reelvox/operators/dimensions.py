@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelvox.functions.values import strip_edges
+from reelvox.session import shuffle_partitions
 
 
 def greatest_row_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
