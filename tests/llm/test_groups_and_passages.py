@@ -81,6 +81,8 @@ def test_passages_removed_match_the_rule(spark, monkeypatch):
         monkeypatch.setattr(passages, "BUCKET_CHARS", size)
         got = passages.remove_repeated(docs, with_text=False).select("_row.doc_id", "_n_words", "_n_removed", "_digest")
         assert {r[0]: tuple(r)[1:] for r in got.collect()} == left_by_rule(rows)
+        monkeypatch.setattr(passages, "MOST_BUCKETS", 3)  # the small buckets are then dealt in two steps
+        monkeypatch.setattr(passages, "FREQUENT", 3)
 
 
 def test_passages_frequent_within_a_batch(spark):
