@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvox.llm import (decontamination, language_model, licenses, mixing, passages, quality, simhash,
+from reelvox.llm import (decontamination, language_model, licenses, mixing, passages, pieces, quality, simhash,
                          vectors, warc)
 from reelvox.llm.common import read
 
@@ -68,3 +68,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = passages.remove_repeated(read(spark, tables_dir, "documents").select("doc_id", "text"), with_text=False)
     return cut.select("_row.doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"),
                       F.col("_digest").alias("kept_sha256"))
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece ids, and what decoding them gives."""
+    docs, model = read(spark, tables_dir, "documents").select("doc_id", "text"), pieces.model_bytes()
+    coded = pieces.decode(pieces.encode(docs, model), model)
+    return coded.select("doc_id", F.size("_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("_decoded", 256).alias("decoded_sha256"))
