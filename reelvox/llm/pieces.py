@@ -122,7 +122,9 @@ class PrefixTable:
             self.remembered(w) if len(w) <= REMEMBERED else self.encode(w) for w in words), np.int32)
 
 
-prefix_table = cache(PrefixTable)
+@cache
+def prefix_table(model: bytes) -> PrefixTable:
+    return PrefixTable(model)
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
