@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
-from itertools import chain
 from math import inf
 
 import ahocorasick
@@ -31,6 +31,7 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 REMEMBERED = 64  # longest word that is kept for later texts
+WORDS, PAIRS = 1 << 18, 1 << 19  # how many are kept at most
 UNKNOWN = -1
 
 
@@ -62,10 +63,12 @@ class PrefixTable:
         self.automaton = ahocorasick.Automaton()
         for i in sorted(plain, key=lambda i: len(self.text[i])):
             if len(self.text[i]) == 1 or self._find_halves(i):
-                self.automaton.add_word(self.text[i], (i, len(self.text[i])))
+                self.automaton.add_word(self.text[i], i)
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 20)(self.apart)
-        self.remembered = lru_cache(1 << 19)(self.encode)
+        self.length = [len(t) for t in self.text]
+        self.strange = re.compile(f"[^{re.escape(''.join(t for t in self.ids if len(t) == 1))}]")
+        self.pairs: dict[int, bool] = {}  # whether two pieces fit
+        self.remembered = lru_cache(WORDS)(self.encode)
 
     def _find_halves(self, piece: int) -> bool:
         """Find the two pieces whose merge makes ``piece``; some pieces no merge can reach."""
@@ -95,31 +98,43 @@ class PrefixTable:
             else:
                 return True
 
-    def encode(self, word: str) -> tuple[int, ...]:
-        last, fits = [None] * (len(word) + 1), self.fits
-        if not self.ids.keys() >= set(word):
+    def encode(self, word: str) -> bytes:
+        """The word's ids, four bytes each."""
+        last, pairs, length = [None] * (len(word) + 1), self.pairs, self.length
+        if self.strange.search(word):
             for at, character in enumerate(word, 1):
                 if character not in self.ids:
                     last[at] = UNKNOWN
-        for end, (piece, length) in self.automaton.iter(word):
-            if last[end + 1] is None:
-                before = last[end + 1 - length]
-                if length > end or before == UNKNOWN or fits(before, piece):
-                    last[end + 1] = piece
+        for end, piece in self.automaton.iter(word):
+            end += 1
+            if last[end] is None:
+                before = last[end - length[piece]]
+                if before is None or before == UNKNOWN:
+                    last[end] = piece
+                    continue
+                pair = before << 32 | piece
+                fits = pairs.get(pair)
+                if fits is None:
+                    if len(pairs) >= PAIRS:
+                        pairs.clear()
+                    fits = pairs[pair] = self.apart(before, piece)
+                if fits:
+                    last[end] = piece
         ids, at = [], len(word)
         while at:
-            if last[at] == UNKNOWN:
+            piece = last[at]
+            if piece == UNKNOWN:
                 ids += [self.bytes[b] for b in reversed(word[at - 1].encode())]
                 at -= 1
             else:
-                ids.append(last[at])
-                at -= len(self.text[last[at]])
-        return tuple(reversed(ids))
+                ids.append(piece)
+                at -= length[piece]
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def encode_text(self, normalised: str) -> np.ndarray:
-        words = WORD.findall(normalised)
-        return np.fromiter(chain.from_iterable(
-            self.remembered(w) if len(w) <= REMEMBERED else self.encode(w) for w in words), np.int32)
+        return np.frombuffer(b"".join([self.remembered(w) if len(w) <= REMEMBERED else self.encode(w)
+                                       for w in WORD.findall(normalised)]), np.int32)
 
 
 @cache
