@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from hashlib import sha256
 from math import inf
 
 import ahocorasick
@@ -161,3 +162,20 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
             yield pd.Series([processor(model).decode(row.tolist()) for row in batch], dtype=object)
 
     return encoded.withColumn("_decoded", text("_ids"))
+
+
+def digests(docs: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of each text encoded and decoded, without moving the ids."""
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table, library = prefix_table(model), processor(model)
+        digest = lambda text: sha256(text.encode()).hexdigest()
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch["doc_id"], batch["text"]):
+                ids = table.encode_text(library.normalize(text)).tolist() if text else []
+                rows.append((key, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(
+        describe, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -72,8 +72,4 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, and what decoding them gives."""
-    docs, model = read(spark, tables_dir, "documents").select("doc_id", "text"), pieces.model_bytes()
-    coded = pieces.decode(pieces.encode(docs, model), model)
-    return coded.select("doc_id", F.size("_ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("_decoded", 256).alias("decoded_sha256"))
+    return pieces.digests(read(spark, tables_dir, "documents"), pieces.model_bytes())

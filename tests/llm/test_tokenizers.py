@@ -1,5 +1,6 @@
 """Piece encoding against the library it follows."""
 
+import hashlib
 import random
 
 from reelvox.llm import pieces
@@ -24,6 +25,10 @@ def test_pieces_equal_the_library_s(spark):
     for row in rows:
         ids = library.encode(texts[row.doc_id] or "")
         assert (row._ids, row._decoded, row.token) == (ids, library.decode(ids), "mine")
+    for row in pieces.digests(docs, model).collect():
+        ids = library.encode(texts[row.doc_id] or "")
+        assert tuple(row)[1:] == (len(ids), *(hashlib.sha256(t.encode()).hexdigest()
+                                              for t in (",".join(map(str, ids)), library.decode(ids))))
 
 
 def test_no_texts(spark):
