@@ -32,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 REMEMBERED = 64  # longest word that is kept for later texts
-WORDS, PAIRS = 1 << 18, 1 << 19  # how many are kept at most
+WORDS, PAIRS = 1 << 20, 1 << 20  # how many are kept at most
 UNKNOWN = -1
 
 

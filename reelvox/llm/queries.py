@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvox.llm import (decontamination, language_model, licenses, mixing, passages, pieces, quality, simhash,
-                         vectors, warc)
+from reelvox.llm import (decontamination, language_model, licenses, mixing, negatives, passages, pieces, quality,
+                         simhash, vectors, warc)
 from reelvox.llm.common import read
 
 
@@ -73,3 +73,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, and what decoding them gives."""
     return pieces.digests(read(spark, tables_dir, "documents"), pieces.model_bytes())
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, in steps of 1/256, with a seventh of the labels moved on by one."""
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    table = read(spark, tables_dir, "embeddings").where(finite).select(
+        F.col("vec_id").alias("id"), F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+        .cast("int").alias("label"), scaled.cast("array<int>").alias("vector"))
+    return negatives.mine(table, F.col("id") % 100 == 0)
