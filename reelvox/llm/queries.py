@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvox.llm import (decontamination, language_model, licenses, mixing, negatives, passages, pieces, quality,
-                         simhash, vectors, warc)
+from reelvox.llm import (alignment, decontamination, language_model, licenses, mixing, negatives, passages, pieces,
+                         quality, simhash, vectors, warc)
 from reelvox.llm.common import read
 
 
@@ -83,3 +83,8 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
         .cast("int").alias("label"), scaled.cast("array<int>").alias("vector"))
     return negatives.mine(table, F.col("id") % 100 == 0)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer cut every document against each other."""
+    return alignment.measure(read(spark, tables_dir, "documents"), alignment.rank_bytes(), pieces.model_bytes())
