@@ -2,7 +2,8 @@
 
 Phrases are found wherever their words stand consecutively.  Templates are found by an exact
 set-similarity join of text blocks with the templates: a block matches if it holds at least
-the share ``threshold`` of a template's distinct words.  Blocks are the sentences within each
+the share ``threshold`` of a template's distinct words, and all of them where they are few:
+there, one word such as "MIT" or "NC" tells licenses apart.  Blocks are the sentences within each
 line, and also the sentences of each paragraph, since license files wrap notices over lines.
 
 Template words are ordered by their frequency in all documents, rarest first.  A template of
@@ -30,6 +31,8 @@ LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 BLOCK_END = r"\n+|(?<=[.!?])[ \t\r]+"
 WRAPPED_END = r"\n[ \t\r]*\n|(?<=[.!?])[ \t\r\n]+"
 
+FEW_WORDS = 12  # templates of up to so many distinct words must be held whole
+
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Notices as the licenses ask for them, one sentence each.
@@ -73,7 +76,8 @@ def ordered_templates(docs: DataFrame, templates: list[tuple[str, str]], thresho
     rows = pairs.join(counts, "word", "left").groupBy("template").agg(
         F.transform(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word"))),
                     lambda x: x["word"]).alias("words")).collect()
-    return [{"label": templates[r["template"]][0], "words": r["words"], "need": ceil(threshold * len(r["words"]) - 1e-9)}
+    need = lambda n: n if n <= FEW_WORDS else ceil(threshold * n - 1e-9)
+    return [{"label": templates[r["template"]][0], "words": r["words"], "need": need(len(r["words"]))}
             for r in sorted(rows, key=lambda r: r["template"])]
 
 

@@ -88,6 +88,14 @@ def test_license_phrases_by_words(spark):
     assert got[9].labels == "mit" and got[9].score == 1.0 and got[2].labels == ""
 
 
+def test_licenses_are_told_apart_by_their_names(spark):
+    texts = ["This project is released under the Apache License.", "Released under the GNU General Public License.",
+             "The album was released under the band's own license.", "Licensed under CC BY 4.0.", "Released under the MIT License",
+             "Licensed under CC BY-NC 4.0", "License: BY CC 4.0, licensed under", "All rights belong to us"]
+    got = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(got)] == ["apache", "gpl", "", "cc-by", "mit", "cc-by-nc", "cc-by", ""]
+
+
 def test_license_notices_wrapped_over_lines(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without\n"
            "modification, are permitted provided that the following conditions\nare met:\n\n1. Redistributions")
