@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelvox.llm.common import store, store_table, words
 
 CLASSES, HIDDEN = 64, 16
-CHUNK_CHARS = 2 << 20
+CHUNK_CHARS = 8 << 20
 AROUND = (-2, -1, 1, 2)
 STEP = 4096
 
