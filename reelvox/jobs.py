@@ -1,7 +1,7 @@
 """One entry point per analysis, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding ``movies``, ``users``, ``ratings``,
-``hotel_reviews`` and ``stopwords`` as parquet (``<name>.parquet``). Each
+``hotel_reviews``, ``review_posts`` and ``stopwords`` as parquet (``<name>.parquet``). Each
 function loads the tables it needs with their fixed schemas and returns the
 result DataFrame without running it, so the caller decides whether to show,
 count or write it. Jobs that write files put them below the session's shared
@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelvox.operators.dimensions import current_catalogue, current_profiles
+from reelvox.plans import baskets as B
 from reelvox.plans import models as M
 from reelvox.plans import rating_quality as Q
 from reelvox.plans import ratings as R
@@ -416,3 +417,24 @@ def genre_share_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aspect_sentiment_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.aspect_sentiment_by_category(_t(spark, tables_dir).hotel_reviews)
+
+
+def two_syllable_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.two_syllable_words(_t(spark, tables_dir).hotel_reviews)
+
+
+def aspect_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return V.aspect_sentiment_trend(t.hotel_reviews, t.review_posts)
+
+
+def review_sentiment_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.review_sentiment_consistency(_t(spark, tables_dir).hotel_reviews)
+
+
+def rater_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.rater_retention_cohorts(_t(spark, tables_dir).ratings)
+
+
+def movies_liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.movies_liked_together(_t(spark, tables_dir).ratings)

@@ -274,3 +274,22 @@ def genre_share_by_age_group(ratings: DataFrame, movies: DataFrame, users: DataF
     return (counts.join(totals, "age_group")
             .select("age_group", "genre", "n_ratings",
                     (F.col("n_ratings") / F.col("_total")).alias("share")))
+
+
+def rater_retention_cohorts(ratings: DataFrame) -> DataFrame:
+    """Per month of a user's first valid rating, how many of those users rate in each later month.
+
+    Months are counted by the calendar from the cohort's own, which is month 0.
+    """
+    year, month = (part(utc_date("ts")) for part in (F.year, F.month))
+    active = valid_ratings(ratings).filter(F.col("ts").isNotNull()).select("user_id", (12 * year + month - 1).alias("m")).distinct()
+    joined = active.groupBy("user_id").agg(F.min("m").alias("joined"))
+    counts = (active.join(joined, "user_id").groupBy("joined", (F.col("m") - F.col("joined")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    # All users of a cohort are active in its own month.
+    own = Window.partitionBy("joined")
+    n_cohort = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(own)
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("joined") / 12), F.col("joined") % 12 + 1)
+    return counts.withColumn("n_cohort", n_cohort).select(
+        cohort.alias("cohort"), F.col("months_since").cast("int").alias("months_since"), "n_cohort", "n_active",
+        (F.col("n_active") / F.col("n_cohort")).alias("retention"))

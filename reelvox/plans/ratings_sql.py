@@ -217,3 +217,13 @@ SELECT age_group, genre, n_ratings,
        n_ratings / sum(n_ratings) OVER (PARTITION BY age_group) AS share
 FROM c
 """
+
+RATER_RETENTION_COHORTS_SQL = "WITH " + VALID_RATINGS_CTE + """,
+active AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp(ts * 1000000))::DATE AS m FROM valid WHERE ts IS NOT NULL),
+joined AS (SELECT user_id, min(m) AS first FROM active GROUP BY user_id),
+sizes AS (SELECT first, count(*) AS n_cohort FROM joined GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(datediff('month', first, m) AS INTEGER) AS months_since, n_cohort,
+       count(*) AS n_active, count(*) / n_cohort AS retention
+FROM active JOIN joined USING (user_id) JOIN sizes USING (first)
+GROUP BY first, m, n_cohort
+"""

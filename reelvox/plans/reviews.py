@@ -8,11 +8,11 @@ aggregate, and ranks only the aggregated counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelvox.functions.text import clean_text, is_present_text, words
-from reelvox.functions.values import has_visible_char
+from reelvox.functions.values import has_visible_char, utc_date
 from reelvox.operators.joins import remove_stopwords
 from reelvox.operators.ranking import top_k_per_group, top_one
 
@@ -276,3 +276,66 @@ def aspect_sentiment_by_category(reviews: DataFrame) -> DataFrame:
         F.count(F.when(s == "negative", 1)).alias("n_negative"),
         F.count(F.when(s == "neutral", 1)).alias("n_neutral"),
         F.count(F.when(s.isNull() | ~s.isin(*KNOWN_SENTIMENTS), 1)).alias("n_other"))
+
+
+def two_syllable_words(reviews: DataFrame, min_count: int = 20) -> DataFrame:
+    """Neighbouring words of a text that stand together at least ``min_count`` times, with their association.
+
+    The score is the logarithm of how much more often they do so than chance
+    would have it. Counted over rows with a review id, before stop-word removal.
+    Only counts are shuffled, never the words of a text.
+    """
+    texts = _counted(clean_review_text(reviews)).select(words("clean_review").alias("words"))
+    single = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    following = F.transform(F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))),
+                            lambda word, i: F.struct(F.get("words", i).alias("first_word"), word.alias("second_word")))
+    pairs = (texts.select(F.explode(following).alias("pair")).groupBy("pair.first_word", "pair.second_word")
+             .agg(F.count(F.lit(1)).alias("n_pairs")).filter(F.col("n_pairs") >= min_count))
+    total = single.select(F.sum("n")).scalar()
+    first = single.select(F.col("word").alias("first_word"), F.col("n").alias("n_first"))
+    second = single.select(F.col("word").alias("second_word"), F.col("n").alias("n_second"))
+    chance = F.col("n_first").cast("double") * F.col("n_second") / total
+    return (pairs.join(first, "first_word").join(second, "second_word")
+            .select("first_word", "second_word", "n_pairs", F.log(F.col("n_pairs") / chance).alias("score")))
+
+
+def _opinions(reviews: DataFrame) -> DataFrame:
+    """Opinions on an aspect in visible text per (review_id, aspect), by polar sentiment; labels in lower case."""
+    return (nonblank_reviews(reviews).filter(F.col("aspect").isNotNull() & F.col("review_id").isNotNull())
+            .groupBy("review_id", F.lower("aspect").alias("aspect"))
+            .agg(F.count(F.lit(1)).alias("n_opinions"), F.count(F.when(_sentiment_is("positive"), 1)).alias("n_positive"),
+                 F.count(F.when(_sentiment_is("negative"), 1)).alias("n_negative")))
+
+
+def aspect_sentiment_trend(reviews: DataFrame, posts: DataFrame) -> DataFrame:
+    """Positive share of polar opinions per aspect and month of first posting, and its change from the month before.
+
+    The change is null where the calendar month before has no polar opinion.
+    """
+    posted = (posts.groupBy("review_id").agg(F.min("posted_at").alias("posted_at"))
+              .select("review_id", F.trunc(utc_date("posted_at"), "month").alias("first")))
+    monthly = (_opinions(reviews).join(posted.filter(F.col("first").isNotNull()), "review_id").groupBy("aspect", "first")
+               .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"))
+               .filter(F.col("n_positive") + F.col("n_negative") > 0)
+               .withColumn("positive_share", F.col("n_positive") / (F.col("n_positive") + F.col("n_negative"))))
+    before = Window.partitionBy("aspect").orderBy("first")
+    change = F.when(F.lag("first").over(before) == F.add_months("first", -1),
+                    F.col("positive_share") - F.lag("positive_share").over(before))
+    return monthly.select("aspect", F.date_format("first", "yyyy-MM").alias("month"), "n_positive", "n_negative",
+                          "positive_share", change.alias("share_change"))
+
+
+def review_sentiment_consistency(reviews: DataFrame) -> DataFrame:
+    """Whether each review's opinions disagree, per category it has, and the category's share of such reviews.
+
+    A review disagrees when it holds a positive and a negative opinion, in whatever categories.
+    """
+    per_category = (nonblank_reviews(reviews).filter(F.col("review_id").isNotNull()).groupBy("review_id", "category")
+                    .agg(F.max(F.coalesce(_sentiment_is("positive"), F.lit(False))).alias("praises"),
+                         F.max(F.coalesce(_sentiment_is("negative"), F.lit(False))).alias("blames")))
+    # A review has at most one row per category here, so its window stays small.
+    whole = Window.partitionBy("review_id")
+    judged = per_category.select("review_id", "category", (F.max("praises").over(whole) & F.max("blames").over(whole)).alias("disagrees"))
+    shares = judged.groupBy(F.col("category").alias("_category")).agg(
+        F.avg(F.col("disagrees").cast("int")).alias("category_share"))
+    return judged.join(shares, F.col("category").eqNullSafe(F.col("_category"))).drop("_category")

@@ -184,3 +184,42 @@ SELECT category, aspect,
                           OR sentiment NOT IN ('positive', 'negative', 'neutral')) AS n_other
 FROM s GROUP BY category, aspect
 """
+
+TWO_SYLLABLE_WORDS_SQL = "WITH " + CLEANED_CTE + """,
+texts AS (
+  SELECT list_filter(string_split(clean_review, ' '), lambda x: x <> '') AS words FROM cleaned WHERE review_id IS NOT NULL),
+single AS (SELECT word, count(*) AS n FROM (SELECT unnest(words) AS word FROM texts) GROUP BY word),
+pairs AS (
+  SELECT first_word, second_word, count(*) AS n_pairs
+  FROM (SELECT unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word FROM texts WHERE len(words) > 1)
+  GROUP BY ALL HAVING count(*) >= 20)
+SELECT first_word, second_word, n_pairs,
+       ln(n_pairs * (SELECT sum(n) FROM single)::DOUBLE / (a.n::DOUBLE * b.n)) AS score
+FROM pairs JOIN single a ON a.word = first_word JOIN single b ON b.word = second_word
+"""
+
+ASPECT_SENTIMENT_TREND_SQL = f"""
+WITH posted AS (
+  SELECT review_id, date_trunc('month', make_timestamp(min(posted_at) * 1000000))::DATE AS first
+  FROM review_posts WHERE posted_at IS NOT NULL GROUP BY review_id),
+monthly AS (
+  SELECT lower(aspect) AS aspect, first, count(*) FILTER (WHERE lower(sentiment) = 'positive') AS n_positive,
+         count(*) FILTER (WHERE lower(sentiment) = 'negative') AS n_negative
+  FROM hotel_reviews JOIN posted USING (review_id)
+  WHERE aspect IS NOT NULL AND {VISIBLE_TEXT} AND lower(sentiment) IN ('positive', 'negative')
+  GROUP BY 1, 2)
+SELECT m.aspect, strftime(m.first, '%Y-%m') AS month, m.n_positive, m.n_negative,
+       m.n_positive / (m.n_positive + m.n_negative) AS positive_share,
+       m.n_positive / (m.n_positive + m.n_negative) - b.n_positive / (b.n_positive + b.n_negative) AS share_change
+FROM monthly m LEFT JOIN monthly b ON b.aspect = m.aspect AND b.first = m.first - INTERVAL 1 MONTH
+"""
+
+REVIEW_SENTIMENT_CONSISTENCY_SQL = f"""
+WITH r AS (SELECT * FROM hotel_reviews WHERE review_id IS NOT NULL AND {VISIBLE_TEXT}),
+whole AS (
+  SELECT review_id, coalesce(bool_or(lower(sentiment) = 'positive'), false)
+                    AND coalesce(bool_or(lower(sentiment) = 'negative'), false) AS disagrees
+  FROM r GROUP BY review_id)
+SELECT review_id, category, disagrees, avg(disagrees::INT) OVER (PARTITION BY category) AS category_share
+FROM (SELECT DISTINCT review_id, category FROM r) JOIN whole USING (review_id)
+"""

@@ -41,6 +41,12 @@ HOTEL_REVIEWS = T.StructType([
     T.StructField("sentiment", T.StringType()),
 ])
 
+REVIEW_POSTS = T.StructType([
+    T.StructField("review_id", T.LongType()),
+    T.StructField("posted_at", T.LongType()),
+    T.StructField("file", T.StringType()),
+])
+
 STOPWORDS = T.StructType([
     T.StructField("word", T.StringType()),
 ])
@@ -50,6 +56,7 @@ SCHEMAS = {
     "users": USERS,
     "ratings": RATINGS,
     "hotel_reviews": HOTEL_REVIEWS,
+    "review_posts": REVIEW_POSTS,
     "stopwords": STOPWORDS,
 }
 
@@ -84,7 +91,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | N
 
 
 class Tables:
-    """The five input tables of one data folder, loaded lazily by name."""
+    """The input tables of one data folder, loaded lazily by name."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("movies", "users", "ratings", "hotel_reviews", "stopwords")
+TABLES = ("movies", "users", "ratings", "hotel_reviews", "review_posts", "stopwords")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
