@@ -299,8 +299,8 @@ def two_syllable_words(reviews: DataFrame, min_count: int = 20) -> DataFrame:
             .select("first_word", "second_word", "n_pairs", F.log(F.col("n_pairs") / chance).alias("score")))
 
 
-def _opinions(reviews: DataFrame) -> DataFrame:
-    """Opinions on an aspect in visible text per (review_id, aspect), by polar sentiment; labels in lower case."""
+def opinions_per_review(reviews: DataFrame) -> DataFrame:
+    """(review_id, aspect, n_opinions, n_positive, n_negative) over visible texts, labels in lower case."""
     return (nonblank_reviews(reviews).filter(F.col("aspect").isNotNull() & F.col("review_id").isNotNull())
             .groupBy("review_id", F.lower("aspect").alias("aspect"))
             .agg(F.count(F.lit(1)).alias("n_opinions"), F.count(F.when(_sentiment_is("positive"), 1)).alias("n_positive"),
@@ -314,7 +314,7 @@ def aspect_sentiment_trend(reviews: DataFrame, posts: DataFrame) -> DataFrame:
     """
     posted = (posts.groupBy("review_id").agg(F.min("posted_at").alias("posted_at"))
               .select("review_id", F.trunc(utc_date("posted_at"), "month").alias("first")))
-    monthly = (_opinions(reviews).join(posted.filter(F.col("first").isNotNull()), "review_id").groupBy("aspect", "first")
+    monthly = (opinions_per_review(reviews).join(posted.filter(F.col("first").isNotNull()), "review_id").groupBy("aspect", "first")
                .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"))
                .filter(F.col("n_positive") + F.col("n_negative") > 0)
                .withColumn("positive_share", F.col("n_positive") / (F.col("n_positive") + F.col("n_negative"))))
