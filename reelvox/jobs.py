@@ -23,7 +23,7 @@ from reelvox.plans import reports as P
 from reelvox.plans import reviews as V
 from reelvox.plans import similarity as S
 from reelvox.plans import text_models as X
-from reelvox.session import job_dir, source_key
+from reelvox.session import fresh_dir, job_dir, source_key
 from reelvox.sources import delimited as D
 from reelvox.sources.tables import Tables
 
@@ -296,18 +296,20 @@ def age_group_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _out(spark, tables_dir, "age_group_rating_report"))
 
 
-def _token_store(spark: SparkSession, tables_dir: str) -> str:
-    return os.path.join(_out(spark, tables_dir, "prepare_review_tokens"), "tokens")
+def _store_tokens(spark: SparkSession, tables_dir: str) -> str:
+    """Store the review tokens in a folder of this run, which no later job touches."""
+    t = _t(spark, tables_dir)
+    path = fresh_dir(spark, "jobs", source_key(tables_dir), "tokens")
+    P.prepare_review_tokens(spark, t.hotel_reviews, t.stopwords, path)
+    return path
 
 
 def prepare_review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return P.prepare_review_tokens(spark, t.hotel_reviews, t.stopwords, _token_store(spark, tables_dir))
+    return D.read_tokens(spark, _store_tokens(spark, tables_dir), typed=True)
 
 
 def review_count_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare_review_tokens(spark, tables_dir)
-    return P.review_count_reports(spark, _token_store(spark, tables_dir),
+    return P.review_count_reports(spark, _store_tokens(spark, tables_dir),
                                   _out(spark, tables_dir, "review_count_reports"))
 
 
@@ -317,8 +319,7 @@ def aspect_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_word_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare_review_tokens(spark, tables_dir)
-    return P.category_word_report(spark, _token_store(spark, tables_dir),
+    return P.category_word_report(spark, _store_tokens(spark, tables_dir),
                                   _out(spark, tables_dir, "category_word_report"))
 
 

@@ -138,14 +138,17 @@ def write_user_lines(users: DataFrame, path: str, mode: str = "overwrite") -> No
         path, lineSep=CRLF)
 
 
-def read_user_lines(spark: SparkSession, path: str) -> DataFrame:
-    """User lines with a typed age; lines whose age is empty or not an integer are dropped."""
+def read_user_lines(spark: SparkSession, path: str, any_age: bool = False) -> DataFrame:
+    """User lines with a typed age.
+
+    Lines whose age is empty or not an integer are dropped, or kept with a null age for ``any_age``.
+    """
     parts = _fields("value", ",")
     fields = spark.read.text(path).select(
         *[strip_edges(F.get(parts, i)).alias(name)
           for i, name in enumerate(["user_id", "gender", "age_text", "occupation", "zip"])])
     age = F.when(F.col("age_text").rlike(r"^[+-]?[0-9]+$"), F.col("age_text").try_cast("int"))
-    return (fields.withColumn("age", age).filter(F.col("age").isNotNull())
+    return (fields.withColumn("age", age).filter(F.lit(any_age) | F.col("age").isNotNull())
             .select("user_id", "gender", "age", "occupation", "zip"))
 
 
