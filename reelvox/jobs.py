@@ -381,6 +381,11 @@ def als_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                               os.path.join(_out(spark, tables_dir, "als_rating_model"), "model"))
 
 
+def rating_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.rating_model_comparison(_t(spark, tables_dir).ratings,
+                                     os.path.join(_out(spark, tables_dir, "rating_model_comparison"), "model"))
+
+
 def als_top_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return M.als_top_recommendations(

@@ -1,13 +1,15 @@
 """File-producing jobs: the rating reports, the review text and statistics jobs, and ingest.
 
-Each job writes its output with ``mode('overwrite')`` (or dynamic partition
-overwrite for ingest), so a rerun leaves the same files, and returns the
-written output read back, so what callers see is what was stored.
+Each report job overwrites its output, so a rerun leaves the same files; ingest keeps
+every run apart. All return the written output read back, so what callers see is
+what was stored.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,21 +137,40 @@ def category_word_report(spark: SparkSession, tokens_path: str, out_dir: str, k:
 
 # --- ingest ------------------------------------------------------------------------------
 
+RATINGS_LOADED = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, load STRING, file STRING"
+QUARANTINED = "user_id BIGINT, movie_id BIGINT, raw_rating STRING, ts BIGINT, reason STRING, load STRING, file STRING"
+
+
 def ingest_rating_files(spark: SparkSession, ratings: DataFrame, out_dir: str) -> DataFrame:
-    """Load rating lines into a typed table and a quarantine, each partitioned by source file.
+    """Load rating lines into a typed table and a quarantine of unusable ones; returns the table.
 
-    Both tables are written with dynamic partition overwrite: loading a file
-    again replaces exactly that file's partition, so after any number of reruns
-    or a restart each file's lines are in the table once. Returns the typed table.
+    Every run writes under an id of its own and lists its files last. Readers take
+    each file from the latest run that lists it. So a file that is sent again,
+    corrected or all invalid, replaces its earlier lines in both tables, and a run that
+    was stopped leaves no trace in them.
     """
-    problem = rating_problem("rating")
+    load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     typed = R.valid_ratings(ratings).select("user_id", "movie_id", "rating", "ts", "file")
-    bad = (ratings.withColumn("reason", problem).filter(F.col("reason").isNotNull())
+    bad = (ratings.withColumn("reason", rating_problem("rating")).filter(F.col("reason").isNotNull())
            .select("user_id", "movie_id", F.col("rating").alias("raw_rating"), "ts", "reason", "file"))
-    table_path = os.path.join(out_dir, "ratings")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    for df, path in ((typed, table_path), (bad, quarantine_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file").parquet(path))
-    return spark.read.schema(
-        "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, file STRING").parquet(table_path)
+    for df, table in ((typed, "ratings"), (bad, "quarantine")):
+        df.write.partitionBy("file").parquet(os.path.join(out_dir, table, f"load={load}"))
+    ratings.select("file").distinct().write.parquet(os.path.join(out_dir, "loads", f"load={load}"))
+    return ingested_ratings(spark, out_dir)
+
+
+def _latest_loads(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    listed = spark.read.schema("file STRING, load STRING").parquet(os.path.join(out_dir, "loads"))
+    latest = listed.groupBy("file").agg(F.max("load").alias("load"))
+    rows = spark.read.schema(schema).parquet(os.path.join(out_dir, table))
+    return rows.join(latest, ["load", "file"], "left_semi").select(*[c for c in rows.columns if c != "load"])
+
+
+def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The valid lines of every file, as last loaded."""
+    return _latest_loads(spark, out_dir, "ratings", RATINGS_LOADED)
+
+
+def quarantined_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The unusable lines of every file, as last loaded, with the reason."""
+    return _latest_loads(spark, out_dir, "quarantine", QUARANTINED)

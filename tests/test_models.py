@@ -6,7 +6,6 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from reelvox.operators.joins import salted_join
@@ -90,9 +89,7 @@ def test_recommendations_match_brute_force_scores(spark):
     t = Tables(spark, data_dir("sf0.001"))
     path = os.path.join(tempfile.mkdtemp(prefix="reelvox-test-"), "als")
     recs = M.als_top_recommendations(t.ratings, t.movies, k=10, block_size=64, model_path=path).toPandas()
-    model = ALSModel.load(path)
-    users = model.userFactors.toPandas()
-    items = model.itemFactors.toPandas()
+    users, items = (spark.read.parquet(os.path.join(path, side)).toPandas() for side in ("user_id", "movie_id"))
     catalogued = set(r.movie_id for r in t.movies.select("movie_id").distinct().collect())
     items = items[items.id.isin(catalogued)]
     rated = current_user_ratings(t.ratings).select("user_id", "movie_id").toPandas()
@@ -109,6 +106,34 @@ def test_recommendations_match_brute_force_scores(spark):
         np.testing.assert_allclose(got.score.to_numpy(), expected, rtol=1e-5, atol=1e-5)
 
 
+def test_comparison_scores_ratings_the_models_have_not_seen(spark):
+    ratings = Tables(spark, data_dir("sf0.001")).ratings
+    path = os.path.join(tempfile.mkdtemp(prefix="reelvox-test-"), "best")
+    found = M.rating_model_comparison(ratings, path).toPandas().set_index(["model", "fold"])
+    current = current_user_ratings(ratings).toPandas()
+    current["fold"] = (current.user_id + current.movie_id) % 5
+    for fold in range(5):
+        train, held = current[current.fold != fold], current[current.fold == fold]
+        held = held[held.user_id.isin(train.user_id) & held.movie_id.isin(train.movie_id)]
+        bias = {key: b for key, (b, _) in _bias_brute_force(train).items()}
+        guesses = {"movie_mean": held.movie_id.map(train.groupby("movie_id").rating.mean()),
+                   "bias": train.rating.mean() + np.array([bias["user", u] + bias["movie", m] for u, m in zip(held.user_id, held.movie_id)])}
+        for model, guess in guesses.items():
+            assert abs(found.rmse[model, fold] - np.sqrt(((guess - held.rating) ** 2).mean())) < 1e-5
+        assert set(found.n_rows.xs(fold, level="fold")) == {len(held)}
+    total = (found.rmse ** 2 * found.n_rows).groupby("model").sum()
+    assert total["factors"] < total["movie_mean"] and os.path.isdir(path)
+    assert set(found.index[found.is_best]) == {(total.idxmin(), fold) for fold in range(5)}
+
+
+def test_factors_do_not_learn_from_the_ratings_they_are_scored_on(spark):
+    draw = np.random.default_rng(3)  # ratings without any pattern, under ids beyond 32 bits
+    rows = [(2 ** 40 + u, 2 ** 33 + m, str(draw.integers(1, 6)), 0, "f") for u in range(60) for m in range(40)]
+    found = M.rating_model_comparison(spark.createDataFrame(rows, RATINGS)).toPandas()
+    assert len(found) == 15 and found.n_rows.sum() == 3 * len(rows)
+    assert found.rmse.min() > 1.3  # the ratings' own deviation is 1.41
+
+
 def test_sentiment_classifier_meets_held_out_accuracy(spark):
     reviews = Tables(spark, data_dir("sf0.01")).hotel_reviews
     path = os.path.join(tempfile.mkdtemp(prefix="reelvox-test-"), "sentiment")

@@ -44,7 +44,7 @@ def test_ingest_reruns_keep_each_file_once(spark):
     P.ingest_rating_files(spark, one_file, out)
     again = P.ingest_rating_files(spark, t.ratings, out)
     assert first == again.count() == R.valid_ratings(t.ratings).count()
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    quarantine = P.quarantined_ratings(spark, out)
     assert quarantine.count() + first == t.ratings.count()
 
 
