@@ -94,6 +94,13 @@ def test_passages_frequent_within_a_batch(spark):
     assert all(got[i].split() == [f"own{i}", f"tail{i}"] for i in range(1, 300))
 
 
+def test_rows_without_an_id_keep_their_text(spark):
+    line = " ".join(f"word{i}" for i in range(20))
+    rows = [(None, line), (None, line), (None, None), (7, line), (7, line), (9, f"{line} end")]
+    cut = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, cut), key=str) == sorted([*rows[:5], (9, "end")], key=str)
+
+
 def test_passages_whose_hashes_agree_in_half_their_bits(spark):
     rest = " ".join(f"word{i}" for i in range(12))
     first, second = f"start150129 {rest}", f"start256408 {rest}"
