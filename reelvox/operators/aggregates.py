@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def sum_and_count(df: DataFrame, keys: Sequence[str], value: str = "rating") -> DataFrame:
     """Partial sums that can be merged later without turning into a mean of means."""
     return df.groupBy(*keys).agg(F.sum(value).alias("total"), F.count(value).alias("n"))
