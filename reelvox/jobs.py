@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reelvox.operators.dimensions import current_catalogue, current_profiles
 from reelvox.plans import baskets as B
 from reelvox.plans import models as M
+from reelvox.plans import rating_history as H
 from reelvox.plans import rating_quality as Q
 from reelvox.plans import ratings as R
 from reelvox.plans import reports as P
 from reelvox.plans import reviews as V
 from reelvox.plans import similarity as S
 from reelvox.plans import text_models as X
+from reelvox.plans.films import film_ratings_across_ids as film_ratings
+from reelvox.plans.typical_reviews import typical_reviews_per_aspect as typical_reviews
 from reelvox.session import fresh_dir, job_dir, source_key
 from reelvox.sources import delimited as D
 from reelvox.sources.tables import Tables
@@ -444,3 +447,27 @@ def rater_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movies_liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.movies_liked_together(_t(spark, tables_dir).ratings)
+
+
+def rating_features_at_rating_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return H.rating_features_at_rating_time(t.ratings, t.movies)
+
+
+def rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.rating_bursts(_t(spark, tables_dir).ratings)
+
+
+def rater_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.rater_return_forecast(_t(spark, tables_dir).ratings,
+                                   model_path=os.path.join(_out(spark, tables_dir, "rater_return_forecast"), "model"))
+
+
+def film_ratings_across_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return film_ratings(t.ratings, t.movies, os.path.join(_out(spark, tables_dir, "film_ratings_across_ids"), "films"))
+
+
+def typical_reviews_per_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return typical_reviews(t.hotel_reviews, V.review_tokens(t.hotel_reviews, t.stopwords))

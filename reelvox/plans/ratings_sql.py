@@ -227,3 +227,43 @@ SELECT strftime(first, '%Y-%m') AS cohort, CAST(datediff('month', first, m) AS I
 FROM active JOIN joined USING (user_id) JOIN sizes USING (first)
 GROUP BY first, m, n_cohort
 """
+
+EVENTS_CTE = VALID_RATINGS_CTE + """,
+events AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM valid WHERE ts IS NOT NULL)"""
+
+RATING_FEATURES_AT_RATING_TIME_SQL = _with(EVENTS_CTE, CATALOGUE_CTE, GENRES_CTE) + """,
+genre_events AS (SELECT e.*, genre FROM events e JOIN (SELECT DISTINCT movie_id, genre FROM tags) USING (movie_id)),
+tastes AS (SELECT *, avg(rating) OVER (PARTITION BY user_id, genre ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS taste
+           FROM genre_events),
+genres_before AS (SELECT user_id, movie_id, ts, rating, avg(taste) AS genre_avg FROM tastes GROUP BY ALL)
+SELECT e.user_id, e.movie_id, e.ts, e.rating, count(*) OVER of_user AS user_n, avg(e.rating) OVER of_user AS user_avg,
+       count(*) OVER of_movie AS movie_n, avg(e.rating) OVER of_movie AS movie_avg, genre_avg
+FROM events e LEFT JOIN genres_before g ON (e.user_id, e.movie_id, e.ts, e.rating) = (g.user_id, g.movie_id, g.ts, g.rating)
+WINDOW of_user AS (PARTITION BY e.user_id ORDER BY e.ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       of_movie AS (PARTITION BY e.movie_id ORDER BY e.ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+RATING_BURSTS_SQL = _with(EVENTS_CTE) + """,
+dated AS (SELECT *, make_timestamp(ts * 1000000)::DATE AS day FROM events),
+daily AS (SELECT movie_id, day, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating FROM dated GROUP BY ALL)
+SELECT d.movie_id, d.day, d.n_users, coalesce(r.n, 0) / 28 AS usual_users, d.avg_rating,
+       (SELECT avg(rating) FROM dated b WHERE b.movie_id = d.movie_id AND b.day < d.day) AS avg_before
+FROM daily d
+LEFT JOIN (SELECT a.movie_id, a.day, CAST(sum(b.n_users) AS BIGINT) AS n FROM daily a JOIN daily b
+           ON a.movie_id = b.movie_id AND b.day BETWEEN a.day - 28 AND a.day - 1 GROUP BY ALL) r
+  ON r.movie_id = d.movie_id AND r.day = d.day
+JOIN (SELECT movie_id, min(day) AS first_day FROM daily GROUP BY ALL) f ON f.movie_id = d.movie_id
+WHERE d.n_users >= 5 AND 28 * d.n_users >= 5 * coalesce(r.n, 0) AND d.day - f.first_day >= 28
+"""
+
+FILM_RATINGS_ACROSS_IDS_SQL = "WITH RECURSIVE " + VALID_RATINGS_CTE + r""",
+keys AS (SELECT DISTINCT movie_id, array_to_string(list_filter(list_transform(
+           regexp_extract_all(title, '[\p{L}\p{Nd}]+'), lambda w: lower(w)), lambda w: w <> 'the'), ' ') AS key FROM movies),
+links AS (SELECT DISTINCT a.movie_id AS a, b.movie_id AS b FROM keys a JOIN keys b ON a.key = b.key AND a.key <> ''),
+reached AS (SELECT DISTINCT movie_id AS a, movie_id AS b FROM movies
+            UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+films AS (SELECT a AS movie_id, min(b) AS film_id FROM reached GROUP BY a),
+rated AS (SELECT film_id, count(*) AS n, avg(rating) AS mean FROM valid JOIN films USING (movie_id) GROUP BY film_id)
+SELECT film_id, list(movie_id ORDER BY movie_id) AS movie_ids, coalesce(any_value(n), 0) AS n_ratings, any_value(mean) AS avg_rating
+FROM films LEFT JOIN rated USING (film_id) GROUP BY film_id
+"""

@@ -223,3 +223,23 @@ whole AS (
 SELECT review_id, category, disagrees, avg(disagrees::INT) OVER (PARTITION BY category) AS category_share
 FROM (SELECT DISTINCT review_id, category FROM r) JOIN whole USING (review_id)
 """
+
+TYPICAL_REVIEWS_PER_ASPECT_SQL = TOKENS_WITH + """,
+held AS (SELECT DISTINCT review_id, word FROM tokens WHERE review_id IS NOT NULL),
+weights AS (SELECT word, ln((SELECT count(DISTINCT review_id) FROM held) / count(*)) AS weight FROM held GROUP BY word),
+vectors AS (SELECT review_id, word, weight / sqrt(sum(weight * weight) OVER review) AS share, count(*) OVER review AS n_words,
+                   sum(weight) OVER review AS total_weight
+            FROM held JOIN weights USING (word) WINDOW review AS (PARTITION BY review_id)),
+members AS (SELECT DISTINCT review_id, lower(aspect) AS aspect, lower(sentiment) AS sentiment FROM tokens
+            WHERE aspect IS NOT NULL AND lower(sentiment) IN ('positive', 'negative')),
+said AS (SELECT * FROM vectors JOIN members USING (review_id) WHERE total_weight > 0),
+sums AS (SELECT aspect, sentiment, word, sum(share) AS total FROM said GROUP BY ALL),
+lengths AS (SELECT aspect, sentiment, sqrt(sum(total * total)) AS length FROM sums GROUP BY ALL),
+scored AS (SELECT aspect, sentiment, review_id, round(sum(share * total) / any_value(length), 6) AS score
+           FROM said JOIN sums USING (aspect, sentiment, word) JOIN lengths USING (aspect, sentiment)
+           WHERE n_words <= 30 GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY aspect, sentiment ORDER BY score DESC, review_id) AS place FROM scored)
+SELECT aspect, sentiment, CAST(place AS INTEGER) AS review_rank, review_id,
+       (SELECT max(review) FROM hotel_reviews h WHERE h.review_id = r.review_id) AS review, score
+FROM ranked r WHERE place <= 3
+"""
