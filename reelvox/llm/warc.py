@@ -142,8 +142,10 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
             if run:
                 yield _frame(_slices(run, with_payload), RECORDS)
 
-    block = F.floor(F.col("offset") / BLOCK_BYTES)
-    placed = index.select("archive", "offset", "length").repartition("archive", block)
+    placed = index.select("archive", "offset", "length")
+    # A task for every block: the rows of an index are too small to tell how much is to be read.
+    blocks = placed.select("archive", F.floor(F.col("offset") / BLOCK_BYTES)).distinct().count()
+    placed = placed.repartitionByRange(max(blocks, 1), "archive", "offset")
     return placed.sortWithinPartitions("archive", "offset").mapInPandas(fetch, RECORDS)
 
 
