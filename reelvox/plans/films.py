@@ -25,11 +25,11 @@ def films(movies: DataFrame) -> DataFrame:
 def film_ratings_across_ids(ratings: DataFrame, movies: DataFrame, mapping_path: str) -> DataFrame:
     """(film_id, movie_ids, n_ratings, avg_rating) over all ids of each film, rated or not.
 
-    The mapping from movie_id to film_id is left at ``mapping_path`` for other jobs.
+    The mapping from movie_id to film_id is left at ``mapping_path`` for other jobs. The
+    result does not read it, so that a later run may replace it.
     """
     mapping = films(movies)
     mapping.write.mode("overwrite").parquet(mapping_path)
-    mapping = movies.sparkSession.read.schema(mapping.schema).parquet(mapping_path)
     return (mapping.join(sum_and_count(valid_ratings(ratings), ["movie_id"]), "movie_id", "left").groupBy("film_id")
             .agg(F.array_sort(F.collect_list("movie_id")).alias("movie_ids"),
                  F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating")))
