@@ -123,8 +123,10 @@ def links(prints: DataFrame, threshold: int = 2) -> DataFrame:
     # which adaptive execution can split where many fingerprints share an anchor.
     at_home = placed.where("home").select("anchor", F.col("value").alias("a"))
     visiting = placed.select("anchor", F.col("value").alias("b"))
+    # Placing makes dozens of rows of one, which Spark's size estimate does not know: without the
+    # hint it would take a side for small and collect it to broadcast it.
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= threshold)
-    return at_home.join(visiting, "anchor").where(near).select("a", "b")
+    return at_home.hint("merge").join(visiting, "anchor").where(near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, threshold: int = 2) -> DataFrame:

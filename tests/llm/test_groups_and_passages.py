@@ -129,3 +129,11 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     for result in (simhash.keep_one_per_group(docs), passages.without_repeats(docs), mixing.mix_sources(docs)):
         assert result.columns == docs.columns and result.count() == 0
+
+
+def test_compared_fingerprints_are_shuffled_not_broadcast(spark):
+    """Placing makes dozens of rows of one fingerprint, so a small input says nothing about the join's size."""
+    found = simhash.links(spark.range(100).selectExpr("xxhash64(id) AS _print"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
