@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelvox.functions.values import utc_date
 from reelvox.plans.reviews import opinions_per_review
 from reelvox.sources.tables import REVIEW_POSTS
+from reelvox.streaming.arrivals import arriving_files
 
 WEEK_S = 7 * 86_400
 COUNTED_SCHEMA = "review_id BIGINT, week DATE, batch BIGINT"
@@ -45,8 +46,7 @@ def start_weekly_aspect_sentiment(spark: SparkSession, landing_dir: str, reviews
     before it. So a batch that is repeated after a stop rewrites the same folders.
     A week that can no longer change is written to ``closed/batch=<id>`` once.
     """
-    posts = (spark.readStream.schema(REVIEW_POSTS).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-             .filter(F.col("posted_at").isNotNull()))
+    posts = arriving_files(spark, landing_dir, REVIEW_POSTS).filter(F.col("posted_at").isNotNull())
     path = lambda part, batch_id: os.path.join(out_dir, part, f"batch={batch_id}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -48,3 +48,16 @@ def test_first_notices_count_and_late_ones_do_not(spark):
                      (week(1), "rooms"): (2, 1, 0), (week(1), "pool"): (1, 0, 1),
                      (week(2), "rooms"): (2, 1, 0), (week(2), "pool"): (1, 0, 1),
                      (week(3), "rooms"): (4, 2, 0), (week(3), "pool"): (2, 0, 2)}
+
+
+def test_waiting_files_share_a_batch(spark):
+    reviews = spark.createDataFrame([(i, "text", "GENERAL", "ROOMS", "positive") for i in range(6)], HOTEL_REVIEWS)
+    root = tempfile.mkdtemp(prefix="reelvox-test-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for number in range(6):  # each a week later than the one before
+        _land(landing, number, [(number, MONDAY + number * WEEK), (0, MONDAY + number * WEEK)])
+    posts.start_weekly_aspect_sentiment(spark, landing, reviews, root).awaitTermination()
+    assert [n for n in os.listdir(os.path.join(root, "counted")) if n.startswith("batch=")] == ["batch=0"]
+    found = posts.weekly_aspect_sentiment_table(spark, root, reviews).collect()
+    assert sorted(r.n_opinions for r in found) == [1] * 6
