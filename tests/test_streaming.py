@@ -124,3 +124,11 @@ def test_movie_summary_has_a_state_per_file_though_files_share_a_batch(spark):
     assert [(r.file, r.total, r.n_ratings) for r in logged] == [("r0", 4.0, 1), ("r1", 6.0, 2), ("r2", 14.0, 4)]
     got = {r.movie_id: (r.avg_rating, r.n_ratings) for r in SR.movie_rating_summary_table(spark, root).collect()}
     assert got == {7: (3.5, 4), 8: (1.0, 1)}
+
+
+def test_current_ratings_merge_waiting_files_in_one_batch(spark):
+    root, landing = _landed([[(1, 7, "4.0", 5), (2, 7, "1", 1)], [(1, 7, "2.0", 3)], [(2, 7, "3.0", 1), (2, 7, "2.5", None)]])
+    SR.start_current_user_ratings(spark, landing, root).awaitTermination()
+    assert _batches(root, "merged", "log") == ["batch=0"]
+    got = {(r.user_id, r.rating, r.file) for r in SR.current_user_ratings_table(spark, root).collect()}
+    assert got == {(1, 4.0, "r0"), (2, 3.0, "r2")}
