@@ -132,3 +132,14 @@ def test_current_ratings_merge_waiting_files_in_one_batch(spark):
     assert _batches(root, "merged", "log") == ["batch=0"]
     got = {(r.user_id, r.rating, r.file) for r in SR.current_user_ratings_table(spark, root).collect()}
     assert got == {(1, 4.0, "r0"), (2, 3.0, "r2")}
+
+
+def test_daily_counts_know_the_order_of_files_in_one_batch(spark):
+    root, landing = _landed([[(1, 1, "4.0", 10 * DAY)], [(1, 1, "1.0", 14 * DAY), (1, 2, "2.0", 9 * DAY)],
+                             [(2, 1, "5.0", 12 * DAY), (2, 2, "3.0", 13 * DAY)]])
+    SR.start_daily_rating_counts(spark, landing, root).awaitTermination()
+    assert _batches(root, "state", "days") == ["batch=0"]
+    # Day 12 ended a day before the latest time of the files before r2.
+    day = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=n)
+    got = {r.day: (r.n_ratings, r.avg_rating) for r in SR.daily_rating_counts_table(spark, root).collect()}
+    assert got == {day(9): (1, 2.0), day(10): (1, 4.0), day(13): (1, 3.0), day(14): (1, 1.0)}
