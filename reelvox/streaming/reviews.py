@@ -16,15 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from reelvox.functions.values import has_visible_char
 from reelvox.plans.reviews import review_tokens
 from reelvox.sources.tables import HOTEL_REVIEWS
+from reelvox.streaming.arrivals import arriving_files
 from reelvox.streaming.sinks import UpdateLog
 
 WORD_COUNT_SCHEMA = "word STRING, frequency BIGINT"
 ASPECT_SENTIMENT_SCHEMA = "aspect STRING, sentiment STRING, n_opinions BIGINT"
 
 
-def review_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(HOTEL_REVIEWS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def review_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return arriving_files(spark, landing_dir, HOTEL_REVIEWS)
 
 
 def _start(df: DataFrame, out_dir: str, mode: str, available_now: bool, sink=None) -> StreamingQuery:

@@ -143,3 +143,16 @@ def test_daily_counts_know_the_order_of_files_in_one_batch(spark):
     day = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=n)
     got = {r.day: (r.n_ratings, r.avg_rating) for r in SR.daily_rating_counts_table(spark, root).collect()}
     assert got == {day(9): (1, 2.0), day(10): (1, 4.0), day(13): (1, 3.0), day(14): (1, 1.0)}
+
+
+def test_waiting_review_files_share_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="reelvox-test-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for number in range(4):  # made-up reviews
+        table = pa.table({"review_id": pa.array([number], pa.int64()), "review": ["phòng tốt"], "category": ["GENERAL"],
+                          "aspect": ["ROOMS"], "sentiment": ["positive"]})
+        pq.write_table(table, os.path.join(landing, f"reviews_{number}.parquet"))
+    SV.start_review_tokens(spark, landing, spark.createDataFrame([("tốt",)], "word string"), root).awaitTermination()
+    assert [n for n in os.listdir(os.path.join(root, "checkpoint", "commits")) if n.isdigit()] == ["0"]
+    assert sorted(tuple(r)[:2] for r in SV.review_tokens_table(spark, root).collect()) == [(n, "phòng") for n in range(4)]
