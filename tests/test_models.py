@@ -179,6 +179,15 @@ def test_every_genre_keeps_its_share(spark):
     np.testing.assert_allclose(got[2], [0.0] * 68 + [0.25, 0.75])
 
 
+def test_repeated_movies_are_not_collected_for_taste_segments(spark):
+    movies = spark.range(50).selectExpr("id movie_id", "'t' title", "'Drama|War' genres")
+    users = spark.range(9).selectExpr("id user_id", "'F' gender", "20 age", "'1' occupation", "'1' zip")
+    ratings = spark.range(90).selectExpr("id % 9 user_id", "id % 50 movie_id", "'4' rating", "0L ts", "'f' file")
+    counts = M.ratings_per_genre(ratings, movies, users)
+    assert "BroadcastHashJoin [movie_id" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sum(r.n for r in counts.collect()) == 2 * 90
+
+
 def test_one_hot_movie_is_spread_over_tasks(spark):
     # One movie has all ratings; its rows must not meet in one task.
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
