@@ -106,6 +106,27 @@ def test_recommendations_match_brute_force_scores(spark):
         np.testing.assert_allclose(got.score.to_numpy(), expected, rtol=1e-5, atol=1e-5)
 
 
+def test_a_group_gets_only_movies_that_may_be_among_its_best(spark):
+    draw = np.random.default_rng(5)
+    factors = draw.normal(size=(20_000, 3))
+    items = spark.createDataFrame([(i, *map(float, f)) for i, f in enumerate(factors)], "movie_id long, f0 double, f1 double, f2 double")
+    low, high = np.array([0.58, 0.56, 0.57]), np.array([0.60, 0.58, 0.59])
+    tastes = pd.DataFrame({"taste": [1, 2], "low": [low, low], "high": [high, high], "needed": [30, 9_999], "parts": [2, 1]})
+    sent = M.movies_in_reach(items, tastes, factors[:5_000]).select("taste", "part", "movie_id").toPandas()
+    narrow = [set(sent.movie_id[(sent.taste == 1) & (sent.part == part)]) for part in range(2)]
+    assert narrow[0] == narrow[1] and len(narrow[0]) < 400
+    for taste in draw.uniform(low, high, size=(50, 3)):
+        assert set(np.argsort(-(factors @ taste))[:30]) <= narrow[0]
+    assert (sent.taste == 2).sum() == 20_000
+
+
+def test_equal_scores_go_to_the_smaller_movie_id():
+    users = pd.DataFrame({"id": [7, 8], "features": [[1.0], [2.0]], "rated": [[4], [99]]})
+    movies = pd.DataFrame({"movie_id": [5, 9, 3, 4, 8], "f0": [1.0, 1.0, 1.0, 1.0, 2.0]})
+    found = M._best_unrated(users, movies, 3)
+    assert list(zip(found.user_id, found.rec_rank, found.movie_id)) == [(7, 1, 8), (7, 2, 3), (7, 3, 5), (8, 1, 8), (8, 2, 3), (8, 3, 4)]
+
+
 def test_comparison_scores_ratings_the_models_have_not_seen(spark):
     ratings = Tables(spark, data_dir("sf0.001")).ratings
     path = os.path.join(tempfile.mkdtemp(prefix="reelvox-test-"), "best")
