@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,15 @@ def test_similarity_does_not_depend_on_blocking(spark):
     assert many_blocks.exceptAll(one_block).count() == 0
 
 
+def test_pairs_with_few_common_users_stay_in_their_block():
+    # Made-up lists of two users per batch: movies 0 and 1 have four users in common, 0 and 2 two.
+    batch = pa.RecordBatch.from_pydict({
+        "block": [0, 0], "movies": pa.array([[0, 1], [0, 1, 2]], pa.list_(pa.int32())),
+        "ratings": [[2.0, 3.0], [1.0, 4.0, 5.0]]})
+    sums = [row for part in S._pair_sums(iter([batch, batch]), blocks=3, min_common=3) for row in part.to_pylist()]
+    assert sums == [{"a": 0, "b": 1, "dot": 20.0, "sq_a": 10.0, "sq_b": 50.0, "n_common": 4}]
+
+
 def test_similarity_is_symmetric(spark):
     sims = S.movie_similarity(Tables(spark, data_dir("sf0.01")).ratings, k=10_000)
     pairs = {(r.movie_id, r.similar_id): (r.similarity, r.n_common) for r in sims.collect()}
