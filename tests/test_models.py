@@ -52,6 +52,14 @@ def test_bias_model_matches_brute_force(spark, source):
         assert abs(got[key][0] - bias) <= max(1e-4, 1e-3 * abs(bias)), key
 
 
+def test_biases_are_stored_and_leave_no_pairs_behind(spark):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    biases = M.rating_bias_model(tables(spark)["ratings"])
+    plan = biases._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
 def test_similarity_does_not_depend_on_blocking(spark):
     ratings = Tables(spark, data_dir("odd")).ratings
     current = current_user_ratings(ratings).select("user_id", "movie_id", "rating")
