@@ -86,6 +86,12 @@ def test_similarity_is_symmetric(spark):
         assert abs(pairs[(b, a)][0] - sim) < 1e-12
 
 
+def test_factor_blocks_follow_cores_and_ratings():
+    # 200 shuffle partitions once meant up to 200 blocks, each of which gets a copy of a user's factors.
+    assert M.factor_blocks(6_000_000, cores=8) == 8
+    assert M.factor_blocks(320_000_000, cores=8) == 20
+
+
 def test_als_beats_movie_means_on_held_out_pairs(spark):
     ratings = Tables(spark, data_dir("sf0.01")).ratings
     path = os.path.join(tempfile.mkdtemp(prefix="reelvox-test-"), "als")
