@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelvox.functions.values import genre_tags, utc_date
@@ -29,43 +29,78 @@ def rating_events(ratings: DataFrame) -> DataFrame:
 
 # --- features -------------------------------------------------------------------------
 
-def with_earlier_ratings(events: DataFrame, *key: str) -> DataFrame:
-    """Add ``earlier_n`` and ``earlier_avg``: the ratings with the same ``key`` and a smaller ts.
+# Histories longer than this are cut into days, so that no task sorts all of a popular movie's ratings.
+LONG_HISTORY = 1_000_000
+KEY_GROUPS = 65_536
+ALL_DAYS = -1 << 40  # the span of a history that isn't cut
 
-    Whole days are summed per key first. So only the ratings that a key got on
-    one day meet in a task, however long its history is. The sums are nearly as
-    many as the ratings, which Spark can't foresee: they must not be broadcast.
+
+def with_span(lines: DataFrame, key: str, span: str, longest: int = LONG_HISTORY) -> DataFrame:
+    """Add ``span``: the line's day where the history of its ``key`` may be longer than ``longest``, else ALL_DAYS.
+
+    Lines are counted per group of keys, which takes no shuffle of keys. Keys that share
+    a group with a long history are cut as well, which changes no sum.
     """
-    dated = events.withColumn("_day", F.floor(F.col("ts") / 86_400))
-    past = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (dated.groupBy(*key, "_day").agg(F.sum("rating").alias("_sum"), F.count("rating").alias("_n"))
-            .select(*key, "_day", F.sum("_sum").over(past).alias("_past_sum"), F.sum("_n").over(past).alias("_past_n")))
-    today = Window.partitionBy(*key, "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+    long = (lines.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > longest).select("_group", F.lit(True).alias("_long")))
+    return (lines.withColumn("_group", group).join(F.broadcast(long), "_group", "left")
+            .withColumn(span, F.when(F.col("_long"), F.floor(F.col("ts") / 86_400)).otherwise(F.lit(ALL_DAYS)))
+            .drop("_group", "_long"))
+
+
+def before_span(events: DataFrame, span: str, *key: str) -> DataFrame:
+    """(*key, span, past): sum and number of the ratings before each day of the histories that are cut into days."""
+    earlier = Window.partitionBy(*key).orderBy(span).rowsBetween(Window.unboundedPreceding, -1)
+    return (events.filter(F.col(span) != ALL_DAYS).groupBy(*key, span).agg(F.sum("rating").alias("_sum"), F.count("rating").alias("_n"))
+            .select(*key, span, F.struct(F.sum("_sum").over(earlier).alias("sum"), F.sum("_n").over(earlier).alias("n")).alias("past")))
+
+
+def with_earlier_ratings(events: DataFrame, name: str, past: Column, *key: str) -> DataFrame:
+    """Add ``name``_n and ``name``_avg: the ratings with the same ``key`` and a smaller ts, and those of ``past``."""
+    earlier = Window.partitionBy(*key).orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
     total = lambda before, so_far: F.coalesce(before, F.lit(0)) + F.coalesce(so_far, F.lit(0))
-    return (dated.withColumn("_today_sum", F.sum("rating").over(today)).withColumn("_today_n", F.count("rating").over(today))
-            .join(days.hint("merge"), [*key, "_day"])
-            .withColumn("earlier_n", total(F.col("_past_n"), F.col("_today_n")))
-            .withColumn("earlier_avg", F.try_divide(total(F.col("_past_sum"), F.col("_today_sum")), F.col("earlier_n")))
-            .select(*events.columns, "earlier_n", "earlier_avg"))
+    return (events.withColumn("_sum", total(past["sum"], F.sum("rating").over(earlier)))
+            .withColumn(f"{name}_n", total(past["n"], F.count("rating").over(earlier)))
+            .withColumn(f"{name}_avg", F.try_divide("_sum", f"{name}_n")).drop("_sum"))
 
 
-def rating_features_at_rating_time(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def rating_features_at_rating_time(ratings: DataFrame, movies: DataFrame, longest: int = LONG_HISTORY) -> DataFrame:
     """Each rating with what its user's and its movie's earlier ratings tell.
 
     A rating enters several histories: its movie's, its user's, and its user's
     taste for each genre of the movie. ``genre_avg`` is the mean over the genres
     of what the user gave them before, leaving out genres new to the user.
+
+    Ratings are shuffled twice: to their movie, then to their user, where they are
+    repeated per genre. Histories of more than ``longest`` ratings are cut into days,
+    which get the sums of the days before by a join.
     """
-    tags = current_catalogue(movies).select("movie_id", F.array_distinct(genre_tags("genres")).alias("tags"))
-    history = lambda owner, about: F.struct(F.col(owner).alias("owner"), about.alias("about"))
-    histories = F.concat(F.array(history("movie_id", F.lit("movie")), history("user_id", F.lit("user"))),
-                         F.transform(F.coalesce("tags", F.array()), lambda tag: history("user_id", F.concat(F.lit("genre "), tag))))
-    events = rating_events(ratings).join(tags, "movie_id", "left").select("user_id", "movie_id", "ts", "rating", F.inline(histories))
-    of = lambda about, value: F.when(F.col("about") == about, F.col(value))
-    return (with_earlier_ratings(events, "owner", "about").groupBy("user_id", "movie_id", "ts", "rating")
-            .agg(F.max(of("user", "earlier_n")).alias("user_n"), F.max(of("user", "earlier_avg")).alias("user_avg"),
-                 F.max(of("movie", "earlier_n")).alias("movie_n"), F.max(of("movie", "earlier_avg")).alias("movie_avg"),
-                 F.avg(F.when(F.col("about").startswith("genre "), F.col("earlier_avg"))).alias("genre_avg"))
+    lines = valid_ratings(ratings).filter(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts")
+    lines = with_span(with_span(lines, "movie_id", "movie_span", longest), "user_id", "user_span", longest)
+    genres = current_catalogue(movies).select("movie_id", "genres")
+    # The user's ratings of all movies go by the empty tag, which no genre has.
+    tags = F.explode(F.concat(F.array(F.lit("")), F.array_distinct(genre_tags("genres")))).alias("tag")
+
+    events = lines.repartition("movie_id", "movie_span").distinct()
+    cut = before_span(events, "movie_span", "movie_id").join(genres, "movie_id", "left")
+    whole = genres.withColumn("movie_span", F.lit(ALL_DAYS))
+    of_movie = (with_earlier_ratings(events.join(whole.unionByName(cut, allowMissingColumns=True), ["movie_id", "movie_span"], "left"),
+                                     "movie", F.col("past"), "movie_id", "movie_span")
+                .drop("movie_span", "past").repartition("user_id", "user_span"))
+
+    tagged = (lines.filter(F.col("user_span") != ALL_DAYS).distinct().join(genres, "movie_id", "left")
+              .select("user_id", "user_span", "rating", tags))
+    cut = (before_span(tagged, "user_span", "user_id", "tag").groupBy("user_id", "user_span")
+           .agg(F.map_from_entries(F.collect_list(F.struct("tag", "past"))).alias("pasts")))
+    of_user = with_earlier_ratings(
+        of_movie.join(cut, ["user_id", "user_span"], "left").select("*", tags).drop("genres"),
+        "tag", F.col("pasts")[F.col("tag")], "user_id", "user_span", "tag")
+    every = F.col("tag") == ""
+    return (of_user.groupBy("user_id", "user_span", "movie_id", "ts", "rating")
+            .agg(F.max(F.when(every, F.col("tag_n"))).alias("user_n"), F.max(F.when(every, F.col("tag_avg"))).alias("user_avg"),
+                 F.max("movie_n").alias("movie_n"), F.max("movie_avg").alias("movie_avg"),
+                 F.avg(F.when(~every, F.col("tag_avg"))).alias("genre_avg"))
             .select("user_id", "movie_id", "ts", "rating", "user_n", "user_avg", "movie_n", "movie_avg", "genre_avg"))
 
 

@@ -26,6 +26,27 @@ def test_features_know_only_earlier_ratings(spark):
     assert {tuple(r) for r in rating_features_at_rating_time(spark.createDataFrame(earlier, RATINGS), movies).collect()} < expected
 
 
+def test_features_are_the_same_with_histories_cut_into_days(spark):
+    draw = Random(5)
+    rows = [(draw.randrange(6), draw.randrange(8), str(draw.randint(1, 5)), draw.randrange(-2 * DAY, 6 * DAY, DAY // 4), "f") for _ in range(400)]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    movies = spark.createDataFrame([(m, "A", ["War|Drama", "Drama", None, "War"][m % 4]) for m in range(7)], MOVIES)
+    rounded = lambda found: sorted(tuple(-1 if v is None else round(v, 9) for v in r) for r in found.collect())
+    whole = rounded(rating_features_at_rating_time(ratings, movies))
+    assert len(whole) == len({(u, m, r, t) for u, m, r, t, _ in rows})
+    assert rounded(rating_features_at_rating_time(ratings, movies, longest=70)) == whole
+    assert rounded(rating_features_at_rating_time(ratings, movies, longest=0)) == whole
+
+
+def test_features_shuffle_ratings_once_per_owner(spark):
+    """Not once per genre: the tags are repeated after the last shuffle of the ratings."""
+    ratings = spark.createDataFrame([(7, 1, "4", 10, "a")], RATINGS)
+    movies = spark.createDataFrame([(1, "A", "War|Drama")], MOVIES)
+    plan = rating_features_at_rating_time(ratings, movies)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert "Exchange" not in above
+
+
 def test_bursts_at_their_limits(spark):
     crowd = lambda movie, day, n, rating="1": [(u, movie, rating, day * DAY + u, "f") for u in range(n)]
     rows = (crowd(1, 0, 1, "5") + crowd(1, 28, 5) + crowd(1, 28, 5)  # 28 days old: one user on the 28 days before
