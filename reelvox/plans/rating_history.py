@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelvox.functions.values import genre_tags, utc_date
 from reelvox.operators.dimensions import current_catalogue
 from reelvox.plans.ratings import valid_ratings
-from reelvox.session import shared_dir
+from reelvox.session import shared_dir, shuffle_partitions
 
 
 def rating_events(ratings: DataFrame) -> DataFrame:
@@ -135,8 +135,13 @@ RETURN_FEATURES = ("days_since_last", "days_since_first", "active_days", "active
 
 def rater_activity(ratings: DataFrame, cutoffs: list[date], horizon: int) -> DataFrame:
     """Per cutoff and user active before it: how they were active until then, and whether they rate
-    again within ``horizon`` days from it."""
-    active = valid_ratings(ratings).filter(F.col("ts").isNotNull()).select("user_id", utc_date("ts").alias("day")).distinct()
+    again within ``horizon`` days from it.
+
+    Most users have few lines a day, so aggregating before the shuffle would only fill the memory of
+    the tasks that read: the lines go to their users first, in one shuffle for both aggregates.
+    """
+    active = (valid_ratings(ratings).filter(F.col("ts").isNotNull()).select("user_id", utc_date("ts").alias("day"))
+              .repartition(shuffle_partitions(ratings.sparkSession), "user_id").distinct())
     ago = F.date_diff("cutoff", "day")  # from 1: before the cutoff
     days_within = lambda days: F.log1p(F.count(F.when(ago.between(1, days), 1)))
     return (active.withColumn("cutoff", F.explode(F.array(*map(F.lit, cutoffs)))).filter(ago > -horizon)

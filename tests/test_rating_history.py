@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from reelvox.plans.rating_history import rater_return_forecast, rating_bursts, rating_features_at_rating_time
+from reelvox.plans.rating_history import rater_activity, rater_return_forecast, rating_bursts, rating_features_at_rating_time
 from reelvox.sources.tables import MOVIES, RATINGS
 
 DAY = 86_400
@@ -85,6 +85,13 @@ def test_forecast_learns_who_returns_without_seeing_it(spark, tmp_path):
     assert {r.user_id: pytest.approx(r.return_prob) for r in past} == {u: r.return_prob for u, r in found.items()}
 
 
+def test_activity_goes_to_its_users_before_it_is_aggregated(spark):
+    ratings = spark.createDataFrame([(1, 5, "3", 10 * DAY, "f")], RATINGS)
+    plan = rater_activity(ratings, [date(1970, 3, 1)], 92)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_forecast_without_any_history(spark):
     one = spark.createDataFrame([(1, 5, "3", (date(2025, 9, 30).toordinal() - date(1970, 1, 1).toordinal()) * DAY, "f")], RATINGS)
     assert 0 <= rater_return_forecast(one).first().return_prob <= 1
